@@ -18,6 +18,7 @@ from tidetable.functions.fence import fence
 from tidetable.operators.watch import ACCEPTED, WATCH_REASONS, classify_watch
 from tidetable.runtime import apply_job_settings
 from tidetable.schemas import WATCH_COLUMNS
+from tidetable.sinks.commits import is_committed, mark_committed
 from tidetable.sinks.tables import append_history, append_rejects
 from tidetable.sources.topics import spread_for_decode
 
@@ -76,12 +77,15 @@ def ingest_watch(
     history_path: str,
     quarantine_path: str,
     clock,
+    batch: tuple[str, int] | None = None,
 ) -> IngestCounts:
     """Validate ``records`` and append accepted rows to the history table at
     ``history_path`` (which must exist) and rejects to ``quarantine_path``.
 
     An empty batch writes nothing. Returns the number of distinct records
-    accepted and rejected.
+    accepted and rejected. ``batch`` names a micro-batch (query name, batch
+    id): each output is then written at most once for it, so a batch that a
+    restarted stream runs again changes nothing.
     """
     apply_job_settings(spark)
     validated = validated_records(records, clock).persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,18 +97,32 @@ def ingest_watch(
             .collect()
         }
         accepted, rejected = counts.get(True, 0), counts.get(False, 0)
+
+        def once(path: str, write) -> None:
+            if batch and is_committed(spark, path, *batch):
+                return
+            write()
+            if batch:
+                mark_committed(spark, path, *batch)
+
         if accepted:
-            append_history(
-                spark,
-                validated.where(F.col("outcome") == ACCEPTED).select(*WATCH_COLUMNS),
+            once(
                 history_path,
+                lambda: append_history(
+                    spark,
+                    validated.where(F.col("outcome") == ACCEPTED).select(*WATCH_COLUMNS),
+                    history_path,
+                ),
             )
         if rejected:
-            append_rejects(
-                validated.where(F.col("outcome") != ACCEPTED).select(
-                    "partition", "offset", F.col("outcome").alias("reason"), "value"
-                ),
+            once(
                 quarantine_path,
+                lambda: append_rejects(
+                    validated.where(F.col("outcome") != ACCEPTED).select(
+                        "partition", "offset", F.col("outcome").alias("reason"), "value"
+                    ),
+                    quarantine_path,
+                ),
             )
     finally:
         validated.unpersist()

@@ -41,14 +41,17 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append history rows to the existing table at ``path``.
 
     Fails when the table is missing, so a job can never create a table with
-    the wrong layout by accident. Each task writes one zstd file per day it
-    holds, after sorting its rows by day, so a task never keeps more than
-    one open file.
+    the wrong layout by accident. Rows are rebalanced by day first: adaptive
+    execution cuts a big day into tasks of the advisory size and packs
+    small days together, so files come out near the target size however
+    skewed the days are. Each task then sorts its rows by day and writes one
+    zstd file per day it holds, never keeping more than one file open.
     """
     if not folder_exists(spark, path):
         raise FileNotFoundError(f"watch history table not found: {path}")
     (
         rows.select(*schemas.WATCH_COLUMNS)
+        .hint("rebalance", "event_day")
         .sortWithinPartitions("event_day")
         .write.mode("append")
         .option("compression", "zstd")
