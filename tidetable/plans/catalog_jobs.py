@@ -20,7 +20,7 @@ from tidetable.operators.snapshots import (
     property_value,
     with_running_counts,
 )
-from tidetable.runtime import apply_job_settings, processing_clock
+from tidetable.runtime import apply_job_settings, processing_clock, shared_root
 from tidetable.schemas import SNAPSHOT_MAX_AGE_MS, TARGET_FILE_BYTES
 from tidetable.sources import tables as src
 
@@ -243,26 +243,44 @@ def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_table(spark, tables_dir, "analytics", "watch_history")
 
 
-def snapshot_ancestry(spark: SparkSession, tables_dir: str, max_depth: int = 100_000) -> DataFrame:
+def snapshot_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each table's snapshot lineage: from its current snapshot (depth 0)
     back through parent links until a parent is missing or not listed.
 
-    A recursive CTE: every step advances all tables' walks by one parent
-    link in a single join, so the number of steps is the longest chain, not
-    the number of snapshots.
+    Binary lifting: jump tables J_k (the ancestor 2^k links up) are built by
+    joining J_(k-1) with itself, and the walk from each current snapshot is
+    expanded one bit at a time, highest first. A chain of L links takes
+    about 2 log2(L) joins over the snapshot table, instead of one job per
+    link. Each round's table is checkpointed to the shared checkpoint
+    folder, which cuts its lineage: a self-join of a self-join would
+    otherwise double the plan every round.
     """
     _, snapshots, _ = _meta(spark, tables_dir)
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    return spark.sql(
-        """
-        WITH RECURSIVE walk(table_uuid, snapshot_id, parent_id, depth) AS (
-            SELECT table_uuid, snapshot_id, parent_id, 0
-            FROM {snapshots} WHERE is_current
-            UNION ALL
-            SELECT s.table_uuid, s.snapshot_id, s.parent_id, w.depth + 1
-            FROM walk w JOIN {snapshots} s ON s.snapshot_id = w.parent_id
-        )
-        SELECT table_uuid, snapshot_id, CAST(depth AS INT) AS depth FROM walk
-        """,
-        snapshots=snapshots.select("snapshot_id", "table_uuid", "parent_id", "is_current"),
+    shared_root(spark)
+    nodes = snapshots.select("snapshot_id", "table_uuid", "parent_id", "is_current")
+    listed = nodes.select(F.col("snapshot_id").alias("parent_id"), F.lit(True).alias("_listed"))
+    jump = (
+        nodes.join(listed, "parent_id", "left")
+        .select("snapshot_id", F.when(F.col("_listed"), F.col("parent_id")).alias("up"))
+        .checkpoint()
     )
+    jumps = []
+    # 63 doublings reach past any chain a 64-bit count can describe; the
+    # bound also stops a corrupt, cyclic parent chain.
+    while len(jumps) < 63 and not jump.where(F.col("up").isNotNull()).isEmpty():
+        jumps.append(jump)
+        nxt = jump.select(F.col("snapshot_id").alias("_mid"), F.col("up").alias("_up2"))
+        jump = (
+            jump.join(nxt, F.col("up") == F.col("_mid"), "left")
+            .select("snapshot_id", F.col("_up2").alias("up"))
+            .checkpoint()
+        )
+    walk = nodes.where("is_current").select("table_uuid", "snapshot_id", F.lit(0).alias("depth"))
+    for k in reversed(range(len(jumps))):
+        step = (
+            walk.join(jumps[k], "snapshot_id")
+            .where(F.col("up").isNotNull())
+            .select("table_uuid", F.col("up").alias("snapshot_id"), (F.col("depth") + 2**k).alias("depth"))
+        )
+        walk = walk.unionByName(step).checkpoint()
+    return walk.select("table_uuid", "snapshot_id", F.col("depth").cast("int").alias("depth"))
