@@ -39,6 +39,17 @@ _G = {
 }
 
 
+# The form nearly all producers write: extended calendar date and time with
+# seconds, an optional fraction of up to six digits, and an explicit zone.
+# Spark's own cast reads exactly these correctly (ranges checked), so they
+# skip the general grammar below.
+COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+
+
+def _common(text: Column) -> Column:
+    return F.when(F.regexp_like(text, F.lit(COMMON_PATTERN)), text.try_cast("timestamp"))
+
+
 def _groups(text: Column) -> Column:
     """All capture groups of ISO_PATTERN in one regex pass, as a string array.
 
@@ -60,9 +71,16 @@ def with_iso_instant(df: DataFrame, text: Column, name: str) -> DataFrame:
     assembly below reads an array column instead of re-running the regex
     for each of its two dozen references.
     """
-    parts_name = f"_{name}_iso_parts"
-    staged = df.withColumn(parts_name, F.when(F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)))
-    return staged.withColumn(name, _assemble(F.col(parts_name))).drop(parts_name)
+    parts_name, common_name = f"_{name}_iso_parts", f"_{name}_iso_common"
+    staged = df.withColumn(common_name, _common(text))
+    staged = staged.withColumn(
+        parts_name,
+        F.when(
+            F.col(common_name).isNull() & F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)
+        ),
+    )
+    instant = F.coalesce(F.col(common_name), _assemble(F.col(parts_name)))
+    return staged.withColumn(name, instant).drop(parts_name, common_name)
 
 
 def parse_iso8601(text: Column) -> Column:
@@ -70,7 +88,9 @@ def parse_iso8601(text: Column) -> Column:
 
     A single expression; in wide projections prefer :func:`with_iso_instant`.
     """
-    return _assemble(F.when(F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)))
+    return F.coalesce(
+        _common(text), _assemble(F.when(F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)))
+    )
 
 
 def _assemble(parts: Column) -> Column:

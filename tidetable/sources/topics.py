@@ -55,16 +55,18 @@ def stream_kafka(
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def spread_for_decode(records: DataFrame) -> DataFrame:
+def spread_for_decode(records: DataFrame, key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Spread records over all cores before CPU-heavy decoding.
 
     A large landing folder already scans as many tasks and is returned as
     is. A scan that yields fewer tasks than the cluster has cores (a few big
-    row groups) would decode on a handful of cores, so it is dealt round
-    robin across the default parallelism first.
+    row groups) would decode on a handful of cores, so it is first hashed
+    across the default parallelism on the record ``key``: later steps that
+    group by that key (removing records landed twice) then find the rows
+    already in place and add no second shuffle.
     """
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
+        return records.repartition(cores, *key)
     return records
