@@ -136,3 +136,29 @@ def test_tables_match_plain_rules(spark, scale):
         if row:
             for key in ["event_type", "video_id", "user_id", "session_id", "bytes_read", "event_ts", "event_day", "from_clock"]:
                 assert mine[key] == row[key], (key, rec["value"])
+
+
+def test_client_platforms_match_plain_rules(spark):
+    from collections import defaultdict
+
+    from tidetable.plans.watch_jobs import watch_client_platforms
+
+    d = data_dir("sf0.01")
+    got = {
+        (r["client_platform"], r["client_app"]): (r["events"], r["bytes"], r["users"])
+        for r in watch_client_platforms(spark, d).collect()
+    }
+    seen, agg = set(), defaultdict(lambda: [0, 0, set()])
+    for rec in pq.read_table(f"{d}/watch_messages.parquet").to_pylist():
+        if (rec["partition"], rec["offset"]) in seen:
+            continue
+        seen.add((rec["partition"], rec["offset"]))
+        outcome, row = brute_watch(rec["value"], CLOCK)
+        if outcome != "accepted":
+            continue
+        client = json.loads(rec["value"])["payload"].get("client")
+        key = (client.get("platform"), client.get("app")) if isinstance(client, dict) else (None, None)
+        agg[key][0] += 1
+        agg[key][1] += row["bytes_read"] or 0
+        agg[key][2].add(row["user_id"])
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in agg.items()}

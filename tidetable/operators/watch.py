@@ -42,7 +42,7 @@ ACCEPTED = "accepted"
 # The only envelope version watch events may carry.
 WATCH_VERSION = "1.0"
 _ENVELOPE = ["version", "type", "timestamp", "payload"]
-_PAYLOAD = ["video_id", "user_id", "session_id", "bytes_read"]
+_PAYLOAD = ["video_id", "user_id", "session_id", "bytes_read", "client"]
 
 
 def _clock_col(clock) -> Column:
@@ -56,7 +56,9 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
     processing time (a timestamp literal, ISO text or a Column); it fills
     ``ingested_at`` and replaces an absent event timestamp. The history
     columns are NULL for rejected records, and ``from_clock`` tells which
-    accepted rows took their event time from the clock.
+    accepted rows took their event time from the clock. ``client_platform``
+    and ``client_app`` carry the optional ``payload.client`` object, which
+    the history table does not store.
 
     The work is laid out as successive projections, each computing a value
     once that later steps reference several times (the JSON type of every
@@ -140,6 +142,8 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, utc_day(c("event_ts"))).alias("event_day"),
         F.when(ok, c("_ts_t").isNull()).alias("from_clock"),
+        F.when(ok, F.try_variant_get(c("_p.client"), "$.platform", "string")).alias("client_platform"),
+        F.when(ok, F.try_variant_get(c("_p.client"), "$.app", "string")).alias("client_app"),
     )
 
 

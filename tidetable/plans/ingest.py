@@ -32,10 +32,10 @@ class IngestCounts:
     rejected: int
 
 
-def validated_records(records: DataFrame, clock) -> DataFrame:
+def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (partition, offset) records with ``outcome``, ``from_clock``,
     the history columns, the broker ``timestamp`` and, for rejects only, the
-    body.
+    body. ``extra`` names further columns of :func:`classify_watch` to keep.
 
     Keeping the body only where it is needed keeps the deduplication
     shuffle small: accepted records travel as their flattened row.
@@ -49,12 +49,14 @@ def validated_records(records: DataFrame, clock) -> DataFrame:
     grouping keys, such as the NULL checks a join infers.
     """
     classified = classify_watch(spread_for_decode(records), clock)
+    extra = tuple(extra)
     codes = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("outcome"))
     slim = classified.select(
         "partition",
         "offset",
         "timestamp",
         *WATCH_COLUMNS,
+        *extra,
         F.when(F.col("outcome") != ACCEPTED, F.col("value")).alias("value"),
         fence(codes).alias("_outcome_code"),
         F.col("from_clock"),
@@ -67,7 +69,7 @@ def validated_records(records: DataFrame, clock) -> DataFrame:
     outcome = F.element_at(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("_outcome_code").cast("int"))
     return deduped.select(
         "partition", "offset", "timestamp", outcome.alias("outcome"), "from_clock",
-        *WATCH_COLUMNS, "value",
+        *WATCH_COLUMNS, *extra, "value",
     )
 
 

@@ -17,6 +17,7 @@ from tidetable.plans.ingest import ingest_watch, validated_records
 from tidetable.runtime import apply_job_settings, processing_clock, run_folder
 from tidetable.sinks.tables import create_history_table, read_history, read_rejects
 from tidetable.sources import tables as src
+from tidetable.sources.topics import spread_for_decode
 
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -186,6 +187,27 @@ def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def watch_client_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted watch events, bytes and distinct viewers per client platform
+    and app version, from the optional ``payload.client`` object that the
+    history table does not keep (NULL platform and app: no client sent)."""
+    apply_job_settings(spark)
+    validated = validated_records(
+        src.watch_messages(spark, tables_dir),
+        processing_clock(spark),
+        extra=("client_platform", "client_app"),
+    )
+    return (
+        validated.where(F.col("outcome") == ACCEPTED)
+        .groupBy("client_platform", "client_app")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.coalesce(F.sum("bytes_read"), F.lit(0)).cast("long").alias("bytes"),
+            F.count_distinct("user_id").alias("users"),
+        )
+    )
+
+
 def envelope_of(records: DataFrame) -> DataFrame:
     """Envelope facts of topic records: decoded, version, event_type and the
     JSON kind of the payload ('object', 'null', 'absent' or 'other')."""
@@ -215,7 +237,12 @@ def envelope_of(records: DataFrame) -> DataFrame:
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelope facts of every distinct record of both topics."""
+    """Envelope facts of every distinct record of both topics.
+
+    Copies of a record decode to identical rows, so a hash ``distinct`` over
+    the decoded columns removes them (``dropDuplicates`` on the key would
+    keep text columns in ``first()`` buffers and sort instead).
+    """
     apply_job_settings(spark)
     both = src.watch_messages(spark, tables_dir).unionByName(src.video_messages(spark, tables_dir))
-    return envelope_of(both).dropDuplicates(["topic", "partition", "offset"])
+    return envelope_of(spread_for_decode(both, ("topic", "partition", "offset"))).distinct()
