@@ -8,6 +8,7 @@ partial row per task), and only then joined to the documents.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,16 +134,22 @@ def video_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     root = run_folder(spark, "video-sync")
     documents = src.video_documents(spark, tables_dir)
-    routed = _routed(spark, tables_dir)
-    net = last_change_per_video(_accepted(routed))
-    append_rejects(
-        routed.where(F.col("action") == "skip").select("partition", "offset", "reason", "value"),
-        f"{root}/video_quarantine",
-    )
-    apply_changes(documents, net).write.mode("overwrite").option("compression", "zstd").parquet(
-        f"{root}/documents"
-    )
-    write_feed(index_feed(net, INDEX_NAME), f"{root}/feed")
+    # Three writes read the routed records and the net changes: keep both
+    # so each record is decoded, and each video reduced, once.
+    routed = _routed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    net = last_change_per_video(_accepted(routed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_rejects(
+            routed.where(F.col("action") == "skip").select("partition", "offset", "reason", "value"),
+            f"{root}/video_quarantine",
+        )
+        apply_changes(documents, net).write.mode("overwrite").option("compression", "zstd").parquet(
+            f"{root}/documents"
+        )
+        write_feed(index_feed(net, INDEX_NAME), f"{root}/feed")
+    finally:
+        net.unpersist()
+        routed.unpersist()
     return spark.read.schema(VIDEO_DOCUMENT).parquet(f"{root}/documents")
 
 

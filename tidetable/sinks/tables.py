@@ -49,10 +49,13 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """
     if not folder_exists(spark, path):
         raise FileNotFoundError(f"watch history table not found: {path}")
+    rows = rows.select(*schemas.WATCH_COLUMNS)
+    if spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        # Without adaptive execution a rebalance is a plain hash on the day,
+        # which would send a whole day to one task; then keep the input split.
+        rows = rows.hint("rebalance", "event_day")
     (
-        rows.select(*schemas.WATCH_COLUMNS)
-        .hint("rebalance", "event_day")
-        .sortWithinPartitions("event_day")
+        rows.sortWithinPartitions("event_day")
         .write.mode("append")
         .option("compression", "zstd")
         .partitionBy("event_day")

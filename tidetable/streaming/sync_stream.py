@@ -16,6 +16,7 @@ without markers. Skipped records go to the quarantine once per batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +79,14 @@ def sync_batch(
     clock,
 ) -> None:
     """Apply one micro-batch of change records."""
-    routed = routed_records(batch, clock)
+    routed = routed_records(batch, clock).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path)
+    finally:
+        routed.unpersist()
+
+
+def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path) -> None:
     if not is_committed(spark, quarantine_path, QUERY_NAME, batch_id):
         skipped = routed.where(F.col("action") == "skip")
         append_rejects(skipped.select("partition", "offset", "reason", "value"), quarantine_path)
