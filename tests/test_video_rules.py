@@ -106,3 +106,59 @@ def test_tables_match_sequential_fold(spark, scale):
     once = apply_feed(docs_df, feed)
     assert_same(spark_rows(once, DOCUMENT_COLUMNS), exp, "feed once")
     assert_same(spark_rows(apply_feed(once, feed), DOCUMENT_COLUMNS), exp, "feed twice")
+
+
+def _ordered_changes(d):
+    records = {(r["partition"], r["offset"]): r for r in pq.read_table(f"{d}/video_messages.parquet").to_pylist()}
+    out = []
+    for rec in sorted(records.values(), key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        action, _, vid, _ = brute_video(rec["value"], CLOCK)
+        if action != "skip":
+            out.append((vid, action, rec["timestamp"].replace(tzinfo=None)))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_change_reports_match_plain_rules(spark, scale):
+    from tidetable.plans import video_jobs
+
+    d = data_dir(scale)
+    changes = _ordered_changes(d)
+    history, returns = {}, {}
+    for vid, action, ts in changes:
+        h = history.setdefault(vid, {"upserts": 0, "deletes": 0, "first": ts, "last": ts, "final": None, "prev": None})
+        h["upserts" if action == "upsert" else "deletes"] += 1
+        h["first"], h["last"] = min(h["first"], ts), max(h["last"], ts)
+        if action == "upsert" and h["prev"] == "delete":
+            r = returns.setdefault(vid, [0, ts])
+            r[0] += 1
+        h["prev"] = h["final"] = action
+    got = {r["video_id"]: r for r in video_jobs.video_change_history(spark, d).collect()}
+    assert set(got) == set(history)
+    for vid, h in history.items():
+        g = got[vid]
+        assert (g["upserts"], g["deletes"], g["first_seen"], g["last_seen"], g["final"]) == (
+            h["upserts"], h["deletes"], h["first"], h["last"], "live" if h["final"] == "upsert" else "deleted")
+    got_returns = {r["video_id"]: [r["returns"], r["first_return"]] for r in video_jobs.video_resurrections(spark, d).collect()}
+    assert got_returns == returns
+    before = {r["video_id"] for r in pq.read_table(f"{d}/video_documents.parquet").to_pylist()}
+    expected_diff = {}
+    for vid, h in history.items():
+        if h["final"] == "upsert":
+            expected_diff[vid] = "updated" if vid in before else "inserted"
+        elif vid in before:
+            expected_diff[vid] = "deleted"
+    assert {r["video_id"]: r["change"] for r in video_jobs.video_state_diff(spark, d).collect()} == expected_diff
+
+
+def test_feed_round_trip(spark, tmp_path):
+    from tidetable.sinks.feed import read_feed, write_feed
+
+    bodies = [msg("video.created", id="a", title="té", duration_seconds=5), msg("video.deleted", id="b"),
+              msg("video.created", id="c", description=None)]
+    net = last_change_per_video(routed_records(frame(spark, bodies), F.lit(CLOCK)).where("action != 'skip'"))
+    feed = index_feed(net, "videos")
+    write_feed(feed, str(tmp_path / "feed"))
+    text = "".join(p.read_text() for p in (tmp_path / "feed").glob("*.json"))
+    assert '"description":null' in text and '"action":"delete"' in text
+    assert_same(spark_rows(read_feed(spark, str(tmp_path / "feed"))), spark_rows(feed), "feed")
