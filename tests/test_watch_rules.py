@@ -162,3 +162,33 @@ def test_client_platforms_match_plain_rules(spark):
         agg[key][1] += row["bytes_read"] or 0
         agg[key][2].add(row["user_id"])
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in agg.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_envelope_decode_matches_plain_rules(spark, scale):
+    from brute import decode
+
+    from tidetable.plans.watch_jobs import envelope_decode
+
+    d = data_dir(scale)
+    expected = {}
+    for table in ("watch_messages", "video_messages"):
+        for rec in pq.read_table(f"{d}/{table}.parquet").to_pylist():
+            obj = decode(rec["value"])
+            if obj is None:
+                row = (False, None, None, None)
+            else:
+                def text(key):
+                    if key not in obj:
+                        return ""
+                    return obj[key] if isinstance(obj[key], str) else None
+
+                p = obj.get("payload", ...)
+                kind = ("absent" if p is ... else "null" if p is None else "object" if isinstance(p, dict) else "other")
+                row = (True, text("version"), text("type"), kind)
+            expected[(rec["topic"], rec["partition"], rec["offset"])] = row
+    got = {
+        (r["topic"], r["partition"], r["offset"]): (r["decoded"], r["version"], r["event_type"], r["payload_kind"])
+        for r in envelope_decode(spark, d).collect()
+    }
+    assert got == expected
