@@ -64,6 +64,19 @@ def _micros_of(frac: Column) -> Column:
     return F.coalesce(F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long"), F.lit(0))
 
 
+def iso_instant_steps(text: Column, name: str) -> tuple[list[list[Column]], list[str]]:
+    """The projections of :func:`with_iso_instant` as column lists (each to
+    be added with ``select("*", ...)`` in turn) and the helper columns to
+    drop afterwards; lets callers build the columns once and reuse them."""
+    parts_name, common_name = f"_{name}_iso_parts", f"_{name}_iso_common"
+    common = _common(text).alias(common_name)
+    parts = F.when(
+        F.col(common_name).isNull() & F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)
+    ).alias(parts_name)
+    instant = F.coalesce(F.col(common_name), _assemble(F.col(parts_name))).alias(name)
+    return [[common], [parts], [instant]], [parts_name, common_name]
+
+
 def with_iso_instant(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the instant of ISO-8601 ``text``, else NULL.
 
@@ -71,16 +84,10 @@ def with_iso_instant(df: DataFrame, text: Column, name: str) -> DataFrame:
     assembly below reads an array column instead of re-running the regex
     for each of its two dozen references.
     """
-    parts_name, common_name = f"_{name}_iso_parts", f"_{name}_iso_common"
-    staged = df.withColumn(common_name, _common(text))
-    staged = staged.withColumn(
-        parts_name,
-        F.when(
-            F.col(common_name).isNull() & F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)
-        ),
-    )
-    instant = F.coalesce(F.col(common_name), _assemble(F.col(parts_name)))
-    return staged.withColumn(name, instant).drop(parts_name, common_name)
+    steps, helpers = iso_instant_steps(text, name)
+    for cols in steps:
+        df = df.select("*", *cols)
+    return df.drop(*helpers)
 
 
 def parse_iso8601(text: Column) -> Column:

@@ -44,24 +44,48 @@ def classify_video(records: DataFrame, clock) -> DataFrame:
 
     Document fields are filled for upserts only; ``indexed_at`` is ``clock``.
     """
+    steps, final = _classification(clock)
+    staged = records
+    for cols in steps:
+        staged = staged.select("*", *cols)
+    return staged.select(*[F.col(n) for n in records.columns], *final)
+
+
+# Built column expressions per (Spark context, clock), reused by every
+# micro-batch of a stream.
+_BUILT: dict = {}
+
+
+def _classification(clock) -> tuple[list[list[Column]], list[Column]]:
+    from pyspark import SparkContext
+
     now = _clock_col(clock)
+    key = (id(SparkContext._active_spark_context), str(now))
+    if key not in _BUILT:
+        if len(_BUILT) > 16:
+            _BUILT.clear()
+        _BUILT[key] = _build_classification(now)
+    return _BUILT[key]
+
+
+def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]]:
     c = F.col
-    env = J.fields(J.decode_object(c("value")), ["type", "payload"])
-    staged = records.select("*", env.alias("_env")).select(
-        "*",
-        J.json_type(c("_env.payload")).alias("_payload_t"),
-        J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
-        F.when(
-            J.scalar_type(c("_env.type")) == "STRING",
-            F.try_variant_get(c("_env.type"), "$", "string"),
-        ).alias("_type"),
-    )
-    staged = staged.select(
-        "*",
-        J.json_type(c("_p.id")).alias("_id_t"),
-        *[J.scalar_type(c(f"_p.{f}")).alias(f"_{f}_t") for f in TEXT_FIELDS + INTEGER_FIELDS],
-    )
-    staged = staged.withColumn("_has_id", J.is_truthy(c("_p.id"), c("_id_t")))
+    steps: list[list[Column]] = [
+        [J.fields(J.decode_object(c("value")), ["type", "payload"]).alias("_env")],
+        [
+            J.json_type(c("_env.payload")).alias("_payload_t"),
+            J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
+            F.when(
+                J.scalar_type(c("_env.type")) == "STRING",
+                F.try_variant_get(c("_env.type"), "$", "string"),
+            ).alias("_type"),
+        ],
+        [
+            J.json_type(c("_p.id")).alias("_id_t"),
+            *[J.scalar_type(c(f"_p.{f}")).alias(f"_{f}_t") for f in TEXT_FIELDS + INTEGER_FIELDS],
+        ],
+    ]
+    steps.append([J.is_truthy(c("_p.id"), c("_id_t")).alias("_has_id")])
     is_upsert = F.coalesce(c("_type").isin(*UPSERT_TYPES), F.lit(False))
     is_delete = F.coalesce(c("_type").isin(*DELETE_TYPES), F.lit(False))
     doc_types_ok = F.lit(True)
@@ -77,11 +101,14 @@ def classify_video(records: DataFrame, clock) -> DataFrame:
         .when(~c("_id_t").isin("string", "integer"), F.lit("bad_type"))
         .when(is_upsert & ~doc_types_ok, F.lit("bad_type"))
     )
-    staged = staged.withColumn("reason", reason).withColumn(
-        "action",
-        F.when(c("reason").isNotNull(), F.lit("skip"))
-        .when(is_upsert, F.lit("upsert"))
-        .otherwise(F.lit("delete")),
+    steps.append([reason.alias("reason")])
+    steps.append(
+        [
+            F.when(c("reason").isNotNull(), F.lit("skip"))
+            .when(is_upsert, F.lit("upsert"))
+            .otherwise(F.lit("delete"))
+            .alias("action")
+        ]
     )
     upsert = c("action") == "upsert"
 
@@ -95,11 +122,10 @@ def classify_video(records: DataFrame, clock) -> DataFrame:
         return F.when(upsert, F.try_variant_get(c(f"_p.{f}"), "$", "bigint")).alias(f)
 
     video_id = F.when(c("_env").isNotNull() & c("_has_id"), J.as_text(c("_p.id"), c("_id_t")))
-    return staged.select(
-        *[c(n) for n in records.columns],
+    final = [
         video_id.alias("video_id"),
-        "action",
-        "reason",
+        c("action"),
+        c("reason"),
         text("title"),
         text("description"),
         integer("duration_seconds"),
@@ -108,7 +134,8 @@ def classify_video(records: DataFrame, clock) -> DataFrame:
         text("created_at"),
         text("updated_at"),
         F.when(upsert, now).alias("indexed_at"),
-    )
+    ]
+    return steps, final
 
 
 def accepted_changes(classified: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions import jsonvals as J
-from tidetable.functions.isotime import utc_day, with_iso_instant
+from tidetable.functions.isotime import iso_instant_steps, utc_day
 from tidetable.schemas import WATCH_COLUMNS
 
 WATCH_REASONS = [
@@ -65,28 +65,54 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
     field, for instance); this keeps the generated code small enough for
     whole-stage code generation.
     """
+    steps, final = _classification(clock)
+    staged = records
+    for cols in steps:
+        staged = staged.select("*", *cols)
+    return staged.select(*[F.col(n) for n in records.columns], *final)
+
+
+# Built column expressions per (Spark context, clock): a micro-batch stream
+# classifies every batch with the same expressions, and building them costs
+# hundreds of driver-to-JVM calls.
+_BUILT: dict = {}
+
+
+def _classification(clock) -> tuple[list[list[Column]], list[Column]]:
+    from pyspark import SparkContext
+
     now = _clock_col(clock)
+    key = (id(SparkContext._active_spark_context), str(now))
+    if key not in _BUILT:
+        if len(_BUILT) > 16:
+            _BUILT.clear()
+        _BUILT[key] = _build_classification(now)
+    return _BUILT[key]
+
+
+def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]]:
     c = F.col
-    staged = records.select("*", J.fields(J.decode_object(c("value")), _ENVELOPE).alias("_env"))
-    staged = staged.select(
-        "*",
-        J.scalar_type(c("_env.version")).alias("_version_t"),
-        J.json_type(c("_env.payload")).alias("_payload_t"),
-        J.scalar_type(c("_env.timestamp")).alias("_ts_t"),
-        J.scalar_type(c("_env.type")).alias("_type_t"),
-        J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
-    )
-    staged = staged.select(
-        "*",
-        J.json_type(c("_p.video_id")).alias("_video_id_t"),
-        J.json_type(c("_p.user_id")).alias("_user_id_t"),
-        J.scalar_type(c("_p.session_id")).alias("_session_id_t"),
-        J.scalar_type(c("_p.bytes_read")).alias("_bytes_read_t"),
-        F.when(c("_ts_t") == "STRING", F.try_variant_get(c("_env.timestamp"), "$", "string")).alias(
-            "_ts_text"
-        ),
-    )
-    staged = with_iso_instant(staged, c("_ts_text"), "_parsed_ts")
+    steps: list[list[Column]] = [
+        [J.fields(J.decode_object(c("value")), _ENVELOPE).alias("_env")],
+        [
+            J.scalar_type(c("_env.version")).alias("_version_t"),
+            J.json_type(c("_env.payload")).alias("_payload_t"),
+            J.scalar_type(c("_env.timestamp")).alias("_ts_t"),
+            J.scalar_type(c("_env.type")).alias("_type_t"),
+            J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
+        ],
+        [
+            J.json_type(c("_p.video_id")).alias("_video_id_t"),
+            J.json_type(c("_p.user_id")).alias("_user_id_t"),
+            J.scalar_type(c("_p.session_id")).alias("_session_id_t"),
+            J.scalar_type(c("_p.bytes_read")).alias("_bytes_read_t"),
+            F.when(
+                c("_ts_t") == "STRING", F.try_variant_get(c("_env.timestamp"), "$", "string")
+            ).alias("_ts_text"),
+        ],
+    ]
+    iso_steps, _ = iso_instant_steps(c("_ts_text"), "_parsed_ts")
+    steps += iso_steps
     types_ok = (
         J.allows(c("_type_t"), "string")
         & (c("_video_id_t") == "string")
@@ -111,8 +137,11 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
         .when(~types_ok, F.lit("bad_type"))
         .otherwise(F.lit(ACCEPTED))
     )
-    staged = staged.withColumn("outcome", outcome)
+    steps.append([outcome.alias("outcome")])
     ok = c("outcome") == ACCEPTED
+    steps.append(
+        [F.when(ok, F.when(c("_ts_t").isNull(), now).otherwise(c("_parsed_ts"))).alias("event_ts")]
+    )
 
     def text_or(v: Column, t: str, absent_default):
         return F.when(
@@ -122,12 +151,8 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
             ),
         )
 
-    staged = staged.withColumn(
-        "event_ts", F.when(ok, F.when(c("_ts_t").isNull(), now).otherwise(c("_parsed_ts")))
-    )
-    return staged.select(
-        *[c(n) for n in records.columns],
-        "outcome",
+    final = [
+        c("outcome"),
         text_or(c("_env.type"), "_type_t", "").alias("event_type"),
         F.when(ok, F.try_variant_get(c("_p.video_id"), "$", "string")).alias("video_id"),
         F.when(ok, F.try_variant_get(c("_p.user_id"), "$", "string")).alias("user_id"),
@@ -138,13 +163,14 @@ def classify_watch(records: DataFrame, clock) -> DataFrame:
                 F.try_variant_get(c("_p.bytes_read"), "$", "bigint")
             ),
         ).alias("bytes_read"),
-        "event_ts",
+        c("event_ts"),
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, utc_day(c("event_ts"))).alias("event_day"),
         F.when(ok, c("_ts_t").isNull()).alias("from_clock"),
         F.when(ok, F.try_variant_get(c("_p.client"), "$.platform", "string")).alias("client_platform"),
         F.when(ok, F.try_variant_get(c("_p.client"), "$.app", "string")).alias("client_app"),
-    )
+    ]
+    return steps, final
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
