@@ -137,14 +137,37 @@ def watch_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watch_resent_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies stored byte-identical at two or more distinct records.
 
-    One shuffle on the body: the per-record and per-body aggregates both
-    run on the same hash partitioning.
+    Two passes so that most bodies never cross the network. The first
+    shuffles only a 96-bit hash of each body with its record key and keeps
+    the hashes seen at two or more records. The second takes just the
+    records with such a hash (a semi join; adaptive execution broadcasts the
+    candidate hashes when they are small) and groups them by the exact body,
+    so a hash collision cannot merge different bodies.
     """
     apply_job_settings(spark)
-    records = src.watch_messages(spark, tables_dir).where(F.col("value").isNotNull())
+    records = (
+        src.watch_messages(spark, tables_dir)
+        .where(F.col("value").isNotNull())
+        .select(
+            "value",
+            "partition",
+            "offset",
+            "timestamp",
+            F.xxhash64("value").alias("_h1"),
+            F.hash("value").alias("_h2"),
+        )
+    )
+    keys = records.select("_h1", "_h2", "partition", "offset").repartition("_h1", "_h2")
+    candidates = (
+        keys.distinct()
+        .groupBy("_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h1", "_h2")
+    )
+    resent = records.join(candidates, ["_h1", "_h2"], "left_semi")
     per_record = (
-        records.select("value", "partition", "offset", "timestamp")
-        .repartition("value")
+        resent.repartition("value")
         .groupBy("value", "partition", "offset")
         .agg(F.min("timestamp").alias("ts"))
     )
