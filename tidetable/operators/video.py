@@ -60,7 +60,7 @@ def _classification(clock) -> tuple[list[list[Column]], list[Column]]:
     from pyspark import SparkContext
 
     now = _clock_col(clock)
-    key = (id(SparkContext._active_spark_context), str(now))
+    key = (SparkContext._active_spark_context.applicationId, str(now))
     if key not in _BUILT:
         if len(_BUILT) > 16:
             _BUILT.clear()
