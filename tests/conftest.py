@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from tidetable.runtime import RECOMMENDED_CONF  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     """Folder of one copy of the test tables (``sf0.01``, ``odd``, ...);
@@ -30,6 +28,8 @@ def data_dir(scale: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from tidetable.runtime import RECOMMENDED_CONF
+
     work = tempfile.mkdtemp(prefix="tidetable-tests-")
     builder = (
         SparkSession.builder.master("local[8]")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidetable.functions.fence import fence
 from tidetable.operators.ordered import previous_value
 from tidetable.operators.video import (
-    DELETE_TYPES,
     ORDER_COLUMNS,
     VIDEO_REASONS,
     apply_changes,
@@ -228,22 +227,3 @@ def video_library_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("size_bytes"),
     )
 
-
-__all__ = [
-    "DELETE_TYPES",
-    "routed_records",
-    "synced_documents",
-    "video_route",
-    "video_document_build",
-    "video_reject_counts",
-    "video_quarantine",
-    "video_changelog_net",
-    "video_sync",
-    "video_upsert_apply",
-    "video_delete_apply",
-    "video_index_feed",
-    "video_state_diff",
-    "video_change_history",
-    "video_resurrections",
-    "video_library_totals",
-]
