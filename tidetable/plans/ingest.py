@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.fence import fence
 from tidetable.operators.watch import ACCEPTED, WATCH_REASONS, classify_watch
-from tidetable.runtime import apply_job_settings
+from tidetable.runtime import apply_job_settings, freeze_clock
 from tidetable.schemas import WATCH_COLUMNS
 from tidetable.sinks.commits import is_committed, mark_committed
 from tidetable.sinks.tables import append_history, append_rejects
@@ -90,6 +90,7 @@ def ingest_watch(
     restarted stream runs again changes nothing.
     """
     apply_job_settings(spark)
+    clock = freeze_clock(spark, clock)
     validated = validated_records(records, clock).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {

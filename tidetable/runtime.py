@@ -86,3 +86,16 @@ def processing_clock(spark: SparkSession, clock=None) -> Column:
         return clock
     value = clock or spark.conf.get(CLOCK_CONF, None) or REPORT_CLOCK
     return F.lit(value).cast("timestamp")
+
+
+def freeze_clock(spark: SparkSession, clock) -> Column:
+    """``clock`` as a timestamp literal, evaluated once.
+
+    A job that reads its input more than once, or recomputes blocks lost
+    with an executor, must stamp every row with the same instant; an
+    expression such as ``current_timestamp()`` is evaluated once here, so a
+    stream gets one clock per micro-batch.
+    """
+    if isinstance(clock, Column):
+        return F.lit(spark.range(1).select(clock.cast("timestamp")).first()[0]).cast("timestamp")
+    return F.lit(clock).cast("timestamp")

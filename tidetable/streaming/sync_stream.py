@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidetable.operators.video import ORDER_COLUMNS, apply_changes, last_change_per_video, position
 from tidetable.plans.video_jobs import INDEX_NAME, routed_records
+from tidetable.runtime import freeze_clock
 from tidetable.schemas import DOCUMENT_COLUMNS, VIDEO_DOCUMENT
 from tidetable.sinks.commits import is_committed, mark_committed
 from tidetable.sinks.feed import index_feed, write_feed
@@ -79,7 +80,7 @@ def sync_batch(
     clock,
 ) -> None:
     """Apply one micro-batch of change records."""
-    routed = routed_records(batch, clock).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = routed_records(batch, freeze_clock(spark, clock)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path)
     finally:
