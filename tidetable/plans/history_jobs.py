@@ -1,6 +1,7 @@
 """Reports over the watch history table.
 
-Every report reads the table as it stands (repeated rows count) and is a
+Every report reads the table as it stands (repeated rows count), or only
+the event days of its optional ``days`` range (a partition filter), and is a
 grouped aggregate, so Spark combines rows map-side before each shuffle and
 the hot video (a tenth of all rows) costs one partial row per task. Per-key
 orderings (sessions) go through the bucketed helpers of
@@ -25,9 +26,15 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 _HOUR_MICROS = 3_600_000_000
 
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _history(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
+    """The history table, or only the event days in ``days`` (first, last),
+    a filter on the partition column that prunes whole day folders."""
     apply_job_settings(spark)
-    return src.watch_history(spark, tables_dir)
+    history = src.watch_history(spark, tables_dir)
+    if days:
+        first, last = days
+        history = history.where(F.col("event_day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return history
 
 
 def _count_if(cond: Column) -> Column:
@@ -46,10 +53,10 @@ def _is_completion() -> Column:
     return F.col("event_type").isin(*COMPLETION_TYPES)
 
 
-def watch_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watch_daily_summary(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Events, bytes, distinct viewers and distinct videos per day and type."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("event_day", "event_type")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -70,10 +77,10 @@ def per_video_activity(history: DataFrame) -> DataFrame:
     )
 
 
-def video_watch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def video_watch_stats(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Starts, completions, events, bytes and distinct viewers per video."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("video_id")
         .agg(
             _count_if(_is_start()).alias("starts"),
@@ -85,14 +92,14 @@ def video_watch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_videos_daily(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+def top_videos_daily(spark: SparkSession, tables_dir: str, top: int = 10, days: tuple | None = None) -> DataFrame:
     """The ``top`` most started videos of each day (ties: smaller id first).
 
     Counts per (day, video) first; the rank filter becomes a per-partition
     group limit before the shuffle on the day.
     """
     starts = (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .where(_is_start())
         .groupBy("event_day", "video_id")
         .agg(F.count(F.lit(1)).alias("starts"))
@@ -105,9 +112,9 @@ def top_videos_daily(spark: SparkSession, tables_dir: str, top: int = 10) -> Dat
     )
 
 
-def video_completion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def video_completion_rate(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Completions per start, per video with at least one start."""
-    per_video = per_video_activity(_history(spark, tables_dir)).where(F.col("starts") > 0)
+    per_video = per_video_activity(_history(spark, tables_dir, days)).where(F.col("starts") > 0)
     return per_video.select(
         "video_id",
         "starts",
@@ -116,12 +123,12 @@ def video_completion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def user_watch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_watch_profile(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Per viewer: events, client sessions, distinct videos, bytes and the
     first and last event time."""
     session = F.when(F.col("session_id") != "", F.col("session_id"))
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -134,10 +141,10 @@ def user_watch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Per client session id: time span, events, distinct videos and bytes."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .where(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
         .groupBy("user_id", "session_id")
         .agg(
@@ -166,15 +173,15 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataF
     )
 
 
-def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_windows(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Viewer sessions split by more than 30 minutes of inactivity."""
-    return sessionize(_history(spark, tables_dir).where(F.col("user_id").isNotNull()))
+    return sessionize(_history(spark, tables_dir, days).where(F.col("user_id").isNotNull()))
 
 
-def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Exact distinct viewers per UTC day."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("event_day")
         .agg(F.count_distinct("user_id").alias("users"))
     )
@@ -185,10 +192,10 @@ def hour_of(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / _HOUR_MICROS) * _HOUR_MICROS)
 
 
-def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_traffic(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Events, bytes and distinct viewers per UTC hour of event time."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy(hour_of(F.col("event_ts")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -198,11 +205,11 @@ def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def watch_history_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watch_history_duplicates(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Rows stored more than once (all fields equal but ``ingested_at``)."""
     keys = ["event_type", "video_id", "user_id", "session_id", "bytes_read", "event_ts"]
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -213,11 +220,11 @@ def watch_history_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def hot_video_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_video_share(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Per day, the most watched video (ties: smaller id) and its share of
     the day's events."""
     per_video = (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("event_day", "video_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -234,10 +241,10 @@ def hot_video_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def watch_orphan_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watch_orphan_videos(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Watch activity of videos the search index does not hold."""
     per_video = (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("video_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -249,10 +256,10 @@ def watch_orphan_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_video.join(indexed, "video_id", "left_anti")
 
 
-def video_catalog_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def video_catalog_views(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Every indexed video with its starts, completions, events and bytes
     (0 when never watched)."""
-    activity = per_video_activity(_history(spark, tables_dir))
+    activity = per_video_activity(_history(spark, tables_dir, days))
     docs = src.video_documents(spark, tables_dir).select("video_id", "title", "upload_status")
     joined = docs.join(activity, "video_id", "left")
     return joined.select(
@@ -270,31 +277,31 @@ SKETCH_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Estimated distinct viewers per day, from one HyperLogLog++ sketch per
     day merged across tasks (no shuffle of user ids)."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("event_day")
         .agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("users_estimate"))
     )
 
 
-def approx_video_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_video_viewers(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Estimated distinct viewers per video over the whole history."""
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .groupBy("video_id")
         .agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("viewers_estimate"))
     )
 
 
-def approx_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_bytes_quantiles(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of bytes per event, per
     day, with the exact number of rows they summarise."""
     q = F.percentile_approx("bytes_read", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        _history(spark, tables_dir)
+        _history(spark, tables_dir, days)
         .where(F.col("bytes_read").isNotNull())
         .groupBy("event_day")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -308,14 +315,14 @@ def approx_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_top_videos(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+def approx_top_videos(spark: SparkSession, tables_dir: str, share: float = 0.01, days: tuple | None = None) -> DataFrame:
     """Videos holding at least ``share`` of all watch events.
 
     Counts per video combine map-side, so the hot video costs one partial
     count per task; the total row count is a scalar subquery, computed once
     and folded into the filter.
     """
-    history = _history(spark, tables_dir)
+    history = _history(spark, tables_dir, days)
     total = history.select(F.count(F.lit(1))).scalar()
     counts = history.groupBy("video_id").agg(F.count(F.lit(1)).alias("events_estimate"))
     return counts.where(F.col("events_estimate") >= F.lit(share) * total)
