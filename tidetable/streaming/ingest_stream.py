@@ -49,6 +49,7 @@ def start_watch_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     state_horizon: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream over streaming topic ``records``.
 
@@ -56,7 +57,10 @@ def start_watch_ingest(
     stops; otherwise the query runs on ``processing_time`` until stopped.
     The history table is created when missing. ``clock`` is the processing
     time stamped on rows (a Column such as ``current_timestamp()``, or a
-    fixed instant for reproducible backfills).
+    fixed instant for reproducible backfills). ``deduplicate=False`` drops
+    the deduplication state for sources that never deliver a record twice,
+    such as Spark's Kafka source, which reads each offset once per
+    checkpoint; a landing folder can hold copies and needs it.
     """
     create_history_table(spark, history_path)
 
@@ -71,7 +75,7 @@ def start_watch_ingest(
         )
 
     writer = (
-        dedup_records(records, state_horizon)
+        (dedup_records(records, state_horizon) if deduplicate else records)
         .writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

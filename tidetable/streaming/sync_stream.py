@@ -124,8 +124,14 @@ def start_video_sync(
     available_now: bool = True,
     processing_time: str | None = None,
     state_horizon: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
-    """Start the sync stream over streaming video ``records``."""
+    """Start the sync stream over streaming video ``records``.
+
+    Options as for :func:`tidetable.streaming.ingest_stream.start_watch_ingest`.
+    Applying a change twice is harmless here (the latest position wins), so
+    ``deduplicate=False`` only costs repeated quarantine rows for copies.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sync_batch(
@@ -133,7 +139,7 @@ def start_video_sync(
         )
 
     writer = (
-        dedup_records(records, state_horizon)
+        (dedup_records(records, state_horizon) if deduplicate else records)
         .writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
