@@ -4,6 +4,8 @@ catalogs, against a direct pairing of files with snapshots."""
 from __future__ import annotations
 
 import random
+
+import pytest
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -80,3 +82,19 @@ def test_membership_matches_pairing(spark):
             if a_ok and r_ok:
                 holders.append(s)
         assert got[path] == (len(holders), sum(1 for s in holders if s[4])), path
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_reclaimable_never_live(spark, scale):
+    from conftest import data_dir
+
+    from tidetable.operators.snapshots import current_files
+    from tidetable.plans.catalog_jobs import orphan_files, reclaimable_files
+
+    d = data_dir(scale)
+    snaps = spark.read.parquet(f"{d}/table_snapshots.parquet")
+    files = spark.read.parquet(f"{d}/data_files.parquet")
+    live = {r["file_path"] for r in current_files(snaps, files).select("file_path").collect()}
+    reclaim = {r["file_path"] for r in reclaimable_files(spark, d).collect()}
+    orphans = {r["file_path"] for r in orphan_files(spark, d).collect()}
+    assert not (reclaim & live) and not (orphans & live) and not (reclaim & orphans)

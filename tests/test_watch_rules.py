@@ -192,3 +192,14 @@ def test_envelope_decode_matches_plain_rules(spark, scale):
         for r in envelope_decode(spark, d).collect()
     }
     assert got == expected
+
+
+def test_accepted_plus_rejected_is_every_distinct_record(spark):
+    from tidetable.plans.watch_jobs import watch_ingest_audit
+
+    d = data_dir("odd")
+    audit = watch_ingest_audit(spark, d).collect()
+    records = pq.read_table(f"{d}/watch_messages.parquet").to_pylist()
+    distinct = {(r["partition"], r["offset"]) for r in records}
+    assert sum(r["records"] for r in audit) == len(distinct)
+    assert all(r["accepted"] + r["rejected"] == r["records"] for r in audit)
