@@ -48,7 +48,8 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
     so repeat, the whole decode; the fence does the same for filters on the
     grouping keys, such as the NULL checks a join infers.
     """
-    classified = classify_watch(spread_for_decode(records), clock)
+    spread = spread_for_decode(records)
+    classified = classify_watch(spread, clock)
     extra = tuple(extra)
     codes = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("outcome"))
     slim = classified.select(
@@ -61,6 +62,11 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
         fence(codes).alias("_outcome_code"),
         F.col("from_clock"),
     )
+    if spread is records:
+        # Copies are rare, so a map-side partial aggregate would only build a
+        # hash map of every row; shuffle the flattened rows on the record key
+        # and remove copies after the shuffle instead.
+        slim = slim.repartition("partition", "offset")
     keys = [c for c in slim.columns if c not in ("_outcome_code", "from_clock")]
     deduped = slim.groupBy(*keys).agg(
         F.max("_outcome_code").alias("_outcome_code"),
