@@ -271,7 +271,7 @@ def video_catalog_views(spark: SparkSession, tables_dir: str, days: tuple | None
 
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error is five standard deviations away.
+# error is five standard deviations away. Used where groups are few (days).
 SKETCH_RSD = 0.01
 # Rank accuracy of the quantile sketch: errors within 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -287,13 +287,24 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, days: tuple
     )
 
 
-def approx_video_viewers(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
-    """Estimated distinct viewers per video over the whole history."""
-    return (
-        _history(spark, tables_dir, days)
-        .groupBy("video_id")
-        .agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("viewers_estimate"))
-    )
+def approx_video_viewers(
+    spark: SparkSession, tables_dir: str, rsd: float | None = None, days: tuple | None = None
+) -> DataFrame:
+    """Distinct viewers per video over the whole history.
+
+    Videos are many and mostly small, and a HyperLogLog++ sketch at 1% error
+    holds about 12 KB per group: a task seeing a hundred thousand videos
+    would build and ship over a gigabyte of sketches. Counting distinct
+    (video, viewer) pairs, deduplicated map-side and shuffled on the pair,
+    moves far less and is exact, so it is the default; pass ``rsd`` to use
+    sketches instead (worth it only for few, very large groups).
+    """
+    history = _history(spark, tables_dir, days)
+    if rsd is not None:
+        estimate = F.approx_count_distinct("user_id", rsd)
+    else:
+        estimate = F.count_distinct("user_id")
+    return history.groupBy("video_id").agg(estimate.alias("viewers_estimate"))
 
 
 def approx_bytes_quantiles(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
