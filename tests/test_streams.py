@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from compare import assert_same, spark_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -100,3 +101,30 @@ def test_landed_stream_reader(spark):
     work = tempfile.mkdtemp(prefix="landed-")
     _land(spark, f"{d}/watch_messages.parquet", f"{work}/in")
     assert stream_landed(spark, f"{work}/in/f0", max_files_per_trigger=1).isStreaming
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_video_batches_in_any_order_and_replayed(spark, seed):
+    """Random splits applied out of order, one of them twice, give the same
+    documents as the whole change log at once."""
+    import random
+
+    from tidetable.streaming.sync_stream import sync_batch
+
+    d = data_dir("sf0.01")
+    rnd = random.Random(seed)
+    parts = rnd.randint(2, 5)
+    records = spark.read.schema(TOPIC_RECORD).parquet(f"{d}/video_messages.parquet").withColumn(
+        "_part", F.pmod(F.xxhash64("offset", F.lit(seed)), F.lit(parts))
+    )
+    work = tempfile.mkdtemp(prefix="video-order-")
+    order = list(range(parts))
+    rnd.shuffle(order)
+    order.append(order[0])
+    for batch_id in order:
+        batch = records.where(F.col("_part") == batch_id).drop("_part")
+        sync_batch(spark, batch, batch_id, f"{work}/log", f"{work}/feed", f"{work}/q", CLOCK)
+    base = spark.read.schema(VIDEO_DOCUMENT).parquet(f"{d}/video_documents.parquet")
+    whole = synced_documents(base, routed_records(records.drop("_part"), CLOCK))
+    assert_same(spark_rows(current_documents(spark, base, f"{work}/log"), DOCUMENT_COLUMNS),
+                spark_rows(whole, DOCUMENT_COLUMNS), f"seed {seed}")
