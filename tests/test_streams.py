@@ -128,3 +128,22 @@ def test_video_batches_in_any_order_and_replayed(spark, seed):
     whole = synced_documents(base, routed_records(records.drop("_part"), CLOCK))
     assert_same(spark_rows(current_documents(spark, base, f"{work}/log"), DOCUMENT_COLUMNS),
                 spark_rows(whole, DOCUMENT_COLUMNS), f"seed {seed}")
+
+
+def test_watch_batches_replayed_are_no_ops(spark):
+    """Batches split on the record key, one of them applied twice under the
+    same batch id, append exactly the rows of a single ingestion."""
+    d = data_dir("sf0.01")
+    records = spark.read.schema(TOPIC_RECORD).parquet(f"{d}/watch_messages.parquet").withColumn(
+        "_part", F.pmod(F.xxhash64("partition", "offset"), F.lit(3))
+    )
+    work = tempfile.mkdtemp(prefix="watch-replay-")
+    history = create_history_table(spark, f"{work}/h")
+    for batch_id in [2, 0, 1, 0]:
+        batch = records.where(F.col("_part") == batch_id).drop("_part")
+        ingest_watch(spark, batch, history, f"{work}/q", CLOCK, batch=("test", batch_id))
+    whole = create_history_table(spark, f"{work}/w")
+    ingest_watch(spark, records.drop("_part"), whole, f"{work}/wq", CLOCK)
+    assert_same(spark_rows(read_history(spark, history), WATCH_COLUMNS),
+                spark_rows(read_history(spark, whole), WATCH_COLUMNS), "history")
+    assert_same(spark_rows(read_rejects(spark, f"{work}/q")), spark_rows(read_rejects(spark, f"{work}/wq")), "quarantine")
