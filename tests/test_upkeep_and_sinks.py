@@ -75,6 +75,11 @@ def test_compaction_keeps_rows_and_merges_files(spark):
     assert result.days and result.files_after < before
     assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), spark_rows(rows), "rows")
     assert compact_history(spark, f"{work}/c", f"{work}/c2").days == []
+    # Rows appended to a compacted day afterwards stay visible.
+    late = rows.where(F.col("event_day") == result.days[0]).limit(5)
+    late.write.mode("append").partitionBy("event_day").parquet(f"{work}/t")
+    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")),
+                spark_rows(rows.unionByName(late)), "rows with late appends")
 
 
 def test_sketches_within_bounds(spark):

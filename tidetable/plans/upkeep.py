@@ -12,13 +12,14 @@ the target size:
    location, ``ceil(day bytes / target)`` files per day;
 3. compare each rewritten day's row count and order-independent row
    fingerprint with the original before anyone reads the new files;
-4. record the moved days in a manifest next to the new files. Readers then
-   take moved days from the new location and every other day from the
-   original folder (:func:`read_compacted`).
+4. record the exact input files in a manifest next to the new files.
+   Readers then take the compacted files plus every original file not in
+   the manifest (:func:`read_compacted`), so rows appended to a compacted
+   day after the run stay visible.
 
 The original folder is never rewritten in place, so a streaming sink or a
 concurrent appender keeps working; late rows may land in a compacted day
-later, and the next run picks that day up again.
+later, and a later run over the combined table picks that day up again.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tidetable import schemas
 from tidetable.runtime import apply_job_settings
 from tidetable.sinks.tables import folder_exists, read_history
 
-MOVED_DAYS = "_moved_days"
+MOVED_FILES = "_moved_files"
 
 
 def provision_tables(
@@ -119,9 +120,23 @@ def compact_history(
     if not plan:
         return CompactionResult(compacted_path, [], 0, 0)
     chosen = [r["event_day"] for r in plan]
+    # The exact input: files of the chosen days as listed now. Rows the
+    # reader finds in other files (appended meanwhile) are not compacted.
+    inputs = (
+        file_sizes(spark, table_path)
+        .where(F.col("event_day").isin(chosen))
+        .select("file_path")
+        .persist()
+    )
     # At most one row per partition day: a bounded, small broadcast.
     spread = F.broadcast(days.select("event_day", "out_files"))
-    original = read_history(spark, table_path).where(F.col("event_day").isin(chosen))
+    original = (
+        read_history(spark, table_path)
+        .where(F.col("event_day").isin(chosen))
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .join(inputs.withColumnRenamed("file_path", "_file"), "_file", "left_semi")
+        .drop("_file")
+    )
     total_files = sum(r["out_files"] for r in plan)
     bucketed = original.join(spread, "event_day").withColumn(
         "_file",
@@ -141,22 +156,24 @@ def compact_history(
     after = fingerprint(rewritten).collect()
     if sorted(map(tuple, before)) != sorted(map(tuple, after)):
         raise RuntimeError("compacted rows differ from the original; readers were not switched")
-    spark.createDataFrame([(d,) for d in chosen], "event_day date").write.mode("overwrite").parquet(
-        f"{compacted_path}/{MOVED_DAYS}"
-    )
-    files_before = file_sizes(spark, table_path).where(F.col("event_day").isin(chosen)).count()
+    inputs.write.mode("overwrite").parquet(f"{compacted_path}/{MOVED_FILES}")
+    files_before = inputs.count()
+    inputs.unpersist()
     files_after = file_sizes(spark, compacted_path).where(F.col("event_day").isNotNull()).count()
     return CompactionResult(compacted_path, chosen, files_before, files_after)
 
 
 def read_compacted(spark: SparkSession, table_path: str, compacted_path: str) -> DataFrame:
-    """The table as readers see it after compaction: moved days from the
-    compacted location, all other days from the original folder."""
+    """The table as readers see it after compaction: the compacted files,
+    and every original file that the compaction did not take as input."""
     original = read_history(spark, table_path)
-    manifest = f"{compacted_path}/{MOVED_DAYS}"
+    manifest = f"{compacted_path}/{MOVED_FILES}"
     if not folder_exists(spark, manifest):
         return original
-    moved = spark.read.parquet(manifest)
-    # One row per moved day: a bounded, small broadcast.
-    kept = original.join(F.broadcast(moved), "event_day", "left_anti")
-    return kept.select(*schemas.WATCH_COLUMNS).unionByName(read_history(spark, compacted_path))
+    moved = spark.read.parquet(manifest).withColumnRenamed("file_path", "_file")
+    kept = (
+        original.withColumn("_file", F.col("_metadata.file_path"))
+        .join(moved, "_file", "left_anti")
+        .select(*schemas.WATCH_COLUMNS)
+    )
+    return kept.unionByName(read_history(spark, compacted_path))
