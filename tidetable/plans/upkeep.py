@@ -113,7 +113,8 @@ def compact_history(
     target_bytes: int = schemas.TARGET_FILE_BYTES,
 ) -> CompactionResult:
     """Rewrite the small-file days of the table at ``table_path`` into
-    ``compacted_path`` and record them as moved once the rows check out."""
+    ``compacted_path`` (which must not exist yet) and record the input files
+    as moved once the rows check out."""
     apply_job_settings(spark)
     days = candidate_days(spark, table_path, target_bytes)
     plan = days.select("event_day", "out_files", "small_files").collect()
@@ -146,8 +147,7 @@ def compact_history(
         bucketed.repartition(total_files, "event_day", "_file")
         .drop("out_files", "_file")
         .sortWithinPartitions("event_day")
-        .write.mode("overwrite")
-        .option("compression", "zstd")
+        .write.option("compression", "zstd")
         .partitionBy("event_day")
         .parquet(compacted_path)
     )
@@ -156,7 +156,7 @@ def compact_history(
     after = fingerprint(rewritten).collect()
     if sorted(map(tuple, before)) != sorted(map(tuple, after)):
         raise RuntimeError("compacted rows differ from the original; readers were not switched")
-    inputs.write.mode("overwrite").parquet(f"{compacted_path}/{MOVED_FILES}")
+    inputs.write.parquet(f"{compacted_path}/{MOVED_FILES}")
     files_before = inputs.count()
     inputs.unpersist()
     files_after = file_sizes(spark, compacted_path).where(F.col("event_day").isNotNull()).count()

@@ -146,7 +146,7 @@ def video_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
             routed.where(F.col("action") == "skip").select("partition", "offset", "reason", "value"),
             f"{root}/video_quarantine",
         )
-        apply_changes(documents, net).write.mode("overwrite").option("compression", "zstd").parquet(
+        apply_changes(documents, net).write.option("compression", "zstd").parquet(
             f"{root}/documents"
         )
         write_feed(index_feed(net, INDEX_NAME), f"{root}/feed")

@@ -30,6 +30,31 @@ def is_committed(spark: SparkSession, output_path: str, query_name: str, batch_i
     return bool(fs.exists(p))
 
 
-def mark_committed(spark: SparkSession, output_path: str, query_name: str, batch_id: int) -> None:
+def mark_committed(
+    spark: SparkSession, output_path: str, query_name: str, batch_id: int, attempt: str = ""
+) -> None:
+    """Record the batch as written; ``attempt`` names the folder that holds
+    the batch's committed output when attempts write to separate folders."""
     fs, p = _fs_path(spark, marker_path(output_path, query_name, batch_id))
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(attempt.encode("utf-8")))
+    out.close()
+
+
+def committed_attempts(spark: SparkSession, output_path: str, query_name: str) -> dict[int, str]:
+    """Batch id -> committed attempt, from the markers of one query."""
+    fs, folder = _fs_path(spark, f"{output_path.rstrip('/')}/{MARKER_DIR}")
+    if not fs.exists(folder):
+        return {}
+    found = {}
+    prefix = f"{query_name}-"
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            stream = fs.open(status.getPath())
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            found[int(name[len(prefix):])] = reader.readLine() or ""
+            reader.close()
+    return found

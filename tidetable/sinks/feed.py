@@ -34,10 +34,10 @@ def index_feed(net_changes: DataFrame, index_name: str) -> DataFrame:
     )
 
 
-def write_feed(feed: DataFrame, path: str) -> None:
+def write_feed(feed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the feed as JSON lines, NULL fields kept, timestamps in ISO-8601
     UTC with microseconds."""
-    feed.write.mode("overwrite").option("ignoreNullFields", "false").option(
+    feed.write.mode(mode).option("ignoreNullFields", "false").option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).json(path)
 

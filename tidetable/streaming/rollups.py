@@ -9,12 +9,16 @@ each other join into one session.
 
 This keeps no per-window state in the query and needs no watermark, so a
 row arriving weeks late still lands in its window, and the state does not
-grow with the history. Each batch overwrites its own partials folder, so a
-replayed batch leaves the same result.
+grow with the history. Each batch writes its partials into a new attempt
+folder and then a commit marker naming that attempt; a replayed batch with
+a marker writes nothing, and readers take only committed attempts, so a
+failed attempt can never be counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidetable.operators.ordered import gap_sessions
 from tidetable.plans.history_jobs import SESSION_GAP_MICROS, sessionize
 from tidetable.schemas import WATCH_ROW
+from tidetable.sinks.commits import committed_attempts, is_committed, mark_committed
+
+ROLLUP = "rollup"
 
 
 def window_counts(rows: DataFrame, duration: str = "10 minutes") -> DataFrame:
@@ -104,9 +111,14 @@ def start_rollup_stream(
     rows = reader.parquet(history_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rollup(batch).write.mode("overwrite").option("compression", "zstd").parquet(
-            f"{partials_path}/batch_id={batch_id}"
+        session = batch.sparkSession
+        if is_committed(session, partials_path, ROLLUP, batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        rollup(batch).write.option("compression", "zstd").parquet(
+            f"{partials_path}/batch_id={batch_id}/attempt={attempt}"
         )
+        mark_committed(session, partials_path, ROLLUP, batch_id, attempt)
 
     writer = (
         rows.writeStream.option("checkpointLocation", checkpoint)
@@ -121,4 +133,13 @@ def start_rollup_stream(
 
 
 def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    return spark.read.parquet(partials_path).drop("batch_id")
+    """Partials of committed attempts only."""
+    committed = committed_attempts(spark, partials_path, ROLLUP)
+    keys = spark.createDataFrame(
+        [(int(b), a) for b, a in committed.items()], "batch_id long, attempt string"
+    )
+    rows = spark.read.parquet(partials_path)
+    # One row per committed micro-batch: small next to the partials.
+    return rows.join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi").drop(
+        "batch_id", "attempt"
+    )

@@ -9,13 +9,19 @@ split into batches, and a replayed or late batch can never undo a later
 change or bring back a deleted video. :func:`compact_changelog` folds the
 log into a new base.
 
-Each batch writes its own log folder and feed folder in overwrite mode, so
-running a batch again rewrites the same files: the writes are idempotent
-without markers. Skipped records go to the quarantine once per batch.
+Each batch writes its log and feed rows into a new attempt folder and then
+a commit marker; a replayed batch whose marker exists writes nothing. A
+batch that failed before its marker is written again in a new folder: the
+repeated log rows and feed actions are identical to the first ones, and
+both the latest-change read and the feed are unaffected by repeats. Nothing
+is overwritten or deleted. Skipped records go to the quarantine once per
+batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +48,7 @@ CHANGE = StructType(
         StructField("action", StringType()),
     ]
     + [f for f in VIDEO_DOCUMENT.fields if f.name != "video_id"]
-    + [StructField("batch_id", LongType())]
+    + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
 )
 
 
@@ -55,7 +61,7 @@ def read_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
 
 def current_documents(spark: SparkSession, base: DataFrame, changelog_path: str) -> DataFrame:
     """Documents now: the base with the latest logged change per video applied."""
-    changes = read_changelog(spark, changelog_path).drop("batch_id")
+    changes = read_changelog(spark, changelog_path).drop("batch_id", "attempt")
     return apply_changes(base, last_change_per_video(changes))
 
 
@@ -65,7 +71,7 @@ def compact_changelog(spark: SparkSession, base: DataFrame, changelog_path: str,
     Readers switch to the new base with an empty log; the old base and log
     stay in place until their owner removes them.
     """
-    current_documents(spark, base, changelog_path).write.mode("overwrite").option(
+    current_documents(spark, base, changelog_path).write.option(
         "compression", "zstd"
     ).parquet(new_base_path)
 
@@ -81,6 +87,10 @@ def sync_batch(
 ) -> None:
     """Apply one micro-batch of change records."""
     routed = routed_records(batch, freeze_clock(spark, clock)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Evaluate the batch once even when every write below is skipped as
+    # already done: the stream's deduplication state commits only when its
+    # micro-batch runs.
+    routed.count()
     try:
         _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path)
     finally:
@@ -107,10 +117,15 @@ def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine
     effective = net.join(prior, "video_id", "left").where(
         F.col("_prior").isNull() | (position() > F.col("_prior"))
     )
-    net.select(*[f.name for f in CHANGE.fields if f.name != "batch_id"]).write.mode(
-        "overwrite"
-    ).option("compression", "zstd").parquet(f"{changelog_path}/batch_id={batch_id}")
-    write_feed(index_feed(effective, INDEX_NAME), f"{feed_path}/batch_id={batch_id}")
+    if is_committed(spark, changelog_path, QUERY_NAME, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    logged = [f.name for f in CHANGE.fields if f.name not in ("batch_id", "attempt")]
+    net.select(*logged).write.option("compression", "zstd").parquet(
+        f"{changelog_path}/batch_id={batch_id}/attempt={attempt}"
+    )
+    write_feed(index_feed(effective, INDEX_NAME), f"{feed_path}/batch_id={batch_id}/attempt={attempt}")
+    mark_committed(spark, changelog_path, QUERY_NAME, batch_id, attempt)
 
 
 def start_video_sync(
