@@ -53,6 +53,7 @@ def test_watch_stream_equals_batch_and_survives_replay(spark):
     table = f"{data_dir('sf0.001')}/watch_messages.parquet"
     work = tempfile.mkdtemp(prefix="watch-stream-")
     landing, history, quarantine, ckpt = (f"{work}/{n}" for n in ("landing", "history", "q", "ckpt"))
+    create_history_table(spark, history)
     _land(spark, table, landing, first=[0, 1])
     reader = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
     _drain(start_watch_ingest(spark, reader.parquet(landing), history, quarantine, ckpt, CLOCK))
@@ -71,7 +72,7 @@ def test_watch_stream_equals_batch_and_survives_replay(spark):
     partials = f"{work}/sessions"
     _drain(rollups.start_rollup_stream(spark, history, partials, f"{work}/rckpt", rollups.session_fragments,
                                        max_files_per_trigger=3))
-    merged = rollups.merge_session_fragments(rollups.read_partials(spark, partials))
+    merged = rollups.merge_session_fragments(rollups.read_partials(spark, partials, rollups.session_fragments))
     direct = sessionize(read_history(spark, batch_history))
     assert_same(spark_rows(merged), spark_rows(direct, merged.columns), "sessions")
 

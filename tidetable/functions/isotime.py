@@ -27,7 +27,7 @@ _DATE = (
 )
 _TIME = r"(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?(?:[.,](\d+))?"
 _OFFSET = r"(Z|([+-])(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?)"
-ISO_PATTERN = "^" + _DATE + "(?:[T ]" + _TIME + _OFFSET + "?)?$"
+ISO_PATTERN = "^" + _DATE + "(?:[T ]" + _TIME + _OFFSET + r"?)?\z"
 
 # Capture groups of ISO_PATTERN, by name.
 _G = {
@@ -43,7 +43,7 @@ _G = {
 # seconds, an optional fraction of up to six digits, and an explicit zone.
 # Spark's own cast reads exactly these correctly (ranges checked), so they
 # skip the general grammar below.
-COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _common(text: Column) -> Column:

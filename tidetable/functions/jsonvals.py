@@ -17,27 +17,33 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# JSON whitespace allowed around a document (RFC 8259: space, tab, LF, CR).
-_TRAILING_JSON_WS = r"[ \t\n\r]*$"
-
-
 def enable_json_semantics(spark: SparkSession) -> None:
     """Make ``try_parse_json`` keep the last value of a repeated key."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def decode_object(body: Column) -> Column:
-    """Binary message body -> variant holding a JSON object, else NULL.
+def parse_body(body: Column) -> Column:
+    """Binary message body -> variant for :func:`whole_object`.
 
-    NULL when the body is NULL, is not valid UTF-8, is not JSON, or its top
-    level is not an object. Spark's JSON reader stops after the first
-    complete value, so a body must also end with ``}`` (after trailing
-    whitespace) for text after the closing brace to count as malformed.
+    Spark's JSON reader stops after the first complete value and would
+    overlook text that follows. The body is therefore parsed as the first
+    element of an array whose second is the body's hash: the hash is found
+    in its place only if the body is exactly one value. NULL for a body that
+    is NULL, not UTF-8 or not JSON.
     """
     text = body.cast("string")
-    looks_whole = F.regexp_like(text, F.lit(r"\}" + _TRAILING_JSON_WS))
-    parsed = F.when(F.is_valid_utf8(text) & looks_whole, F.try_parse_json(text))
-    return F.when(_is_object(parsed), parsed)
+    marked = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(marked))
+
+
+def whole_object(parsed: Column, body: Column) -> Column:
+    """The JSON object that ``body`` consists of, as a variant, else NULL.
+
+    ``parsed`` is :func:`parse_body` of it, from an earlier projection, so
+    that the body is parsed once."""
+    only = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(body)
+    value = F.try_variant_get(parsed, "$[0]", "variant")
+    return F.when(only & _is_object(value), value)
 
 
 def _is_object(v: Column) -> Column:
@@ -106,6 +112,14 @@ def allows(v_type: Column, *names: str) -> Column:
     return v_type.isNull() | v_type.isin(*allowed)
 
 
+def is_wide_integer(v: Column) -> Column:
+    """True for an integer beyond 64 bits. A variant holds integers of up to
+    38 digits exactly; longer ones become floating-point numbers."""
+    value = F.try_variant_get(v, "$", "decimal(38,0)")
+    beyond = F.abs(value) > F.lit(2**63 - 1).cast("decimal(38,0)")
+    return F.coalesce(F.schema_of_variant(v).rlike(r"^DECIMAL\(\d+,0\)$") & beyond, F.lit(False))
+
+
 # The helpers below take the JSON type of ``v`` as an optional second
 # argument. Jobs compute each field's type once, as a column of an earlier
 # projection, and pass that column in: the generated code then evaluates the
@@ -146,7 +160,7 @@ def as_text(v: Column, t: Column | None = None) -> Column:
     t = json_type(v) if t is None else t
     return (
         F.when(t == "string", F.try_variant_get(v, "$", "string"))
-        .when(t == "integer", F.try_variant_get(v, "$", "bigint").cast("string"))
+        .when(t == "integer", F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
         .when(t.isin("absent", "null"), F.lit(None).cast("string"))
         .otherwise(F.to_json(v))
     )

@@ -71,7 +71,8 @@ def _classification(clock) -> tuple[list[list[Column]], list[Column]]:
 def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]]:
     c = F.col
     steps: list[list[Column]] = [
-        [J.fields(J.decode_object(c("value")), ["type", "payload"]).alias("_env")],
+        [J.parse_body(c("value")).alias("_json")],
+        [J.fields(J.whole_object(c("_json"), c("value")), ["type", "payload"]).alias("_env")],
         [
             J.json_type(c("_env.payload")).alias("_payload_t"),
             J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
@@ -81,7 +82,7 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
             ).alias("_type"),
         ],
         [
-            J.json_type(c("_p.id")).alias("_id_t"),
+            F.when(J.is_wide_integer(c("_p.id")), F.lit("integer")).otherwise(J.json_type(c("_p.id"))).alias("_id_t"),
             *[J.scalar_type(c(f"_p.{f}")).alias(f"_{f}_t") for f in TEXT_FIELDS + INTEGER_FIELDS],
         ],
     ]
@@ -138,20 +139,6 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
     return steps, final
 
 
-def accepted_changes(classified: DataFrame) -> DataFrame:
-    """Upserts and deletes with their broker position and document fields."""
-    return classified.where(F.col("action") != "skip").select(
-        *ORDER_COLUMNS, "action", *DOCUMENT_COLUMNS
-    )
-
-
-def skipped_records(classified: DataFrame) -> DataFrame:
-    """Quarantine rows of skipped records: partition, offset, reason, body."""
-    return classified.where(F.col("action") == "skip").select(
-        "partition", "offset", "reason", "value"
-    )
-
-
 def position(prefix: str = "") -> Column:
     """Broker position of a change as one orderable struct."""
     return F.struct(*[F.col(f"{prefix}{n}").alias(n) for n in ORDER_COLUMNS])
@@ -187,8 +174,11 @@ def apply_changes(documents: DataFrame, net_changes: DataFrame) -> DataFrame:
 
     A video with a change takes the change's document, or disappears when
     the change is a delete (a delete of an unknown id changes nothing);
-    untouched documents stay as they are. The anti join ships only the
-    changed ids' keys; at scale, ``net_changes`` is the small side.
+    untouched documents stay as they are. One outer join reads each side
+    once.
     """
-    untouched = documents.join(net_changes.select("video_id"), "video_id", "left_anti")
-    return untouched.select(*DOCUMENT_COLUMNS).unionByName(documents_of(net_changes))
+    before = documents.select("video_id", F.struct(*DOCUMENT_COLUMNS[1:]).alias("_before"))
+    after = net_changes.select("video_id", "action", F.struct(*DOCUMENT_COLUMNS[1:]).alias("_after"))
+    joined = before.join(after, "video_id", "full_outer").where("action is null or action <> 'delete'")
+    document = F.when(F.col("action").isNull(), F.col("_before")).otherwise(F.col("_after"))
+    return joined.select("video_id", document.alias("_document")).select("video_id", "_document.*")

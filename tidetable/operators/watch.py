@@ -93,7 +93,8 @@ def _classification(clock) -> tuple[list[list[Column]], list[Column]]:
 def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]]:
     c = F.col
     steps: list[list[Column]] = [
-        [J.fields(J.decode_object(c("value")), _ENVELOPE).alias("_env")],
+        [J.parse_body(c("value")).alias("_json")],
+        [J.fields(J.whole_object(c("_json"), c("value")), _ENVELOPE).alias("_env")],
         [
             J.scalar_type(c("_env.version")).alias("_version_t"),
             J.json_type(c("_env.payload")).alias("_payload_t"),
@@ -171,27 +172,3 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
         F.when(ok, F.try_variant_get(c("_p.client"), "$.app", "string")).alias("client_app"),
     ]
     return steps, final
-
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset): a record landed twice counts once.
-
-    Copies are identical in every column (and classification is a function
-    of the record), so a plain ``distinct`` over the columns keeps exactly one
-    of each. Unlike ``dropDuplicates`` on the key, whose ``first()`` buffers
-    of text columns force a sort-based aggregate, this is a hash aggregate
-    with no buffer that combines copies map-side before its shuffle.
-    """
-    return records.distinct()
-
-
-def accepted_rows(classified: DataFrame) -> DataFrame:
-    """History rows of the accepted records, in table column order."""
-    return classified.where(F.col("outcome") == ACCEPTED).select(*WATCH_COLUMNS)
-
-
-def rejected_rows(classified: DataFrame) -> DataFrame:
-    """Quarantine rows: partition, offset, reason and the body byte for byte."""
-    return classified.where(F.col("outcome") != ACCEPTED).select(
-        "partition", "offset", F.col("outcome").alias("reason"), "value"
-    )

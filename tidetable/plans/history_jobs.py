@@ -157,20 +157,37 @@ def session_summary(spark: SparkSession, tables_dir: str, days: tuple | None = N
     )
 
 
+def session_fragments(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Runs of a viewer's events within one hour that no gap interrupts:
+    user_id, _start, _end, events and bytes. Each (viewer, hour) is ordered
+    on its own, so a viewer with very many events burdens no single task."""
+    hour = Window.partitionBy("user_id", hour_of(F.col("event_ts"))).orderBy("event_ts")
+    since = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(hour))
+    runs = events.select("user_id", "event_ts", "bytes_read", F.coalesce(since > gap_micros, F.lit(True)).cast("int").alias("_opens"))
+    runs = runs.withColumn("_run", F.sum("_opens").over(hour))
+    return runs.groupBy("user_id", hour_of(F.col("event_ts")), "_run").agg(
+        F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("events"), _bytes().alias("bytes")
+    ).select("user_id", "_start", "_end", "events", "bytes")
+
+
+def merge_fragments(fragments: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Join fragments (user_id, _start, _end, events, bytes) that lie within
+    the gap of each other into whole sessions."""
+    labelled = gap_sessions(fragments, "user_id", "_start", "_end", gap_micros, bucket_seconds=86_400)
+    return labelled.groupBy("user_id", "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("bytes").cast("long").alias("bytes"),
+    )
+
+
 def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Inactivity sessions per viewer: a new session starts where the gap to
     the viewer's previous event exceeds ``gap_micros`` (an equal gap
     continues it). ``events`` needs ``user_id``, ``event_ts`` and
-    ``bytes_read``."""
-    points = events.select("user_id", "event_ts", "bytes_read").withColumn(
-        "_end", F.col("event_ts")
-    )
-    labelled = gap_sessions(points, "user_id", "event_ts", "_end", gap_micros)
-    return labelled.groupBy("user_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        _bytes().alias("bytes"),
-    )
+    ``bytes_read``. Events are reduced to fragments first, and only those
+    are joined across hours."""
+    return merge_fragments(session_fragments(events, gap_micros), gap_micros)
 
 
 def session_windows(spark: SparkSession, tables_dir: str, days: tuple | None = None) -> DataFrame:
@@ -228,16 +245,15 @@ def hot_video_share(spark: SparkSession, tables_dir: str, days: tuple | None = N
         .groupBy("event_day", "video_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    day = Window.partitionBy("event_day")
-    ranked = per_video.withColumn("events", F.sum("n").over(day)).withColumn(
-        "_rank", F.row_number().over(day.orderBy(F.desc("n"), F.asc("video_id")))
-    )
-    return ranked.where(F.col("_rank") == 1).select(
+    # Fewest of the negative counts, then the smaller id: combines before the shuffle.
+    top = F.min(F.struct((-F.col("n")).alias("n"), "video_id"))
+    per_day = per_video.groupBy("event_day").agg(top.alias("top"), F.sum("n").cast("long").alias("events"))
+    return per_day.select(
         "event_day",
-        F.col("video_id").alias("top_video"),
-        F.col("n").alias("top_events"),
-        F.col("events").cast("long").alias("events"),
-        (F.col("n") / F.col("events")).cast("double").alias("share"),
+        F.col("top.video_id").alias("top_video"),
+        (-F.col("top.n")).alias("top_events"),
+        "events",
+        (-F.col("top.n") / F.col("events")).cast("double").alias("share"),
     )
 
 

@@ -18,9 +18,7 @@ from tidetable.functions.fence import fence
 from tidetable.operators.watch import ACCEPTED, WATCH_REASONS, classify_watch
 from tidetable.runtime import apply_job_settings, freeze_clock
 from tidetable.schemas import WATCH_COLUMNS
-from tidetable.sinks.commits import is_committed, mark_committed
 from tidetable.sinks.tables import append_history, append_rejects
-from tidetable.sources.topics import spread_for_decode
 
 
 OUTCOMES = [ACCEPTED, *WATCH_REASONS]
@@ -48,8 +46,7 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
     so repeat, the whole decode; the fence does the same for filters on the
     grouping keys, such as the NULL checks a join infers.
     """
-    spread = spread_for_decode(records)
-    classified = classify_watch(spread, clock)
+    classified = classify_watch(records, clock)
     extra = tuple(extra)
     codes = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("outcome"))
     slim = classified.select(
@@ -62,11 +59,10 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
         fence(codes).alias("_outcome_code"),
         F.col("from_clock"),
     )
-    if spread is records:
-        # Copies are rare, so a map-side partial aggregate would only build a
-        # hash map of every row; shuffle the flattened rows on the record key
-        # and remove copies after the shuffle instead.
-        slim = slim.repartition("partition", "offset")
+    # Copies are rare, so a map-side partial aggregate would only build a hash
+    # map of every row; the flattened rows are shuffled on the record key and
+    # copies removed after that.
+    slim = slim.repartition("partition", "offset")
     keys = [c for c in slim.columns if c not in ("_outcome_code", "from_clock")]
     deduped = slim.groupBy(*keys).agg(
         F.max("_outcome_code").alias("_outcome_code"),
@@ -107,32 +103,13 @@ def ingest_watch(
         }
         accepted, rejected = counts.get(True, 0), counts.get(False, 0)
 
-        def once(path: str, write) -> None:
-            if batch and is_committed(spark, path, *batch):
-                return
-            write()
-            if batch:
-                mark_committed(spark, path, *batch)
-
         if accepted:
-            once(
-                history_path,
-                lambda: append_history(
-                    spark,
-                    validated.where(F.col("outcome") == ACCEPTED).select(*WATCH_COLUMNS),
-                    history_path,
-                ),
-            )
+            rows = validated.where(F.col("outcome") == ACCEPTED).select(*WATCH_COLUMNS)
+            append_history(spark, rows, history_path, batch)
         if rejected:
-            once(
-                quarantine_path,
-                lambda: append_rejects(
-                    validated.where(F.col("outcome") != ACCEPTED).select(
-                        "partition", "offset", F.col("outcome").alias("reason"), "value"
-                    ),
-                    quarantine_path,
-                ),
-            )
+            rows = validated.where(F.col("outcome") != ACCEPTED)
+            rows = rows.select("partition", "offset", F.col("outcome").alias("reason"), "value")
+            append_rejects(rows, quarantine_path, batch)
     finally:
         validated.unpersist()
     return IngestCounts(accepted=accepted, rejected=rejected)

@@ -27,7 +27,6 @@ from tidetable.schemas import DOCUMENT_COLUMNS, VIDEO_DOCUMENT
 from tidetable.sinks.feed import index_feed, write_feed, read_feed
 from tidetable.sinks.tables import append_rejects, read_rejects
 from tidetable.sources import tables as src
-from tidetable.sources.topics import spread_for_decode
 
 # Outcome codes of a routed record: the two actions, then the skip reasons.
 _OUTCOMES = ["upsert", "delete", *VIDEO_REASONS]
@@ -47,8 +46,7 @@ def routed_records(records: DataFrame, clock) -> DataFrame:
     the grouping keys (such as the NULL checks a join infers) just above
     the decode.
     """
-    spread = spread_for_decode(records)
-    classified = classify_video(spread, clock)
+    classified = classify_video(records, clock)
     outcome = F.when(F.col("action") == "skip", F.col("reason")).otherwise(F.col("action"))
     code = F.array_position(F.array(*[F.lit(o) for o in _OUTCOMES]), outcome)
     slim = classified.select(
@@ -60,9 +58,8 @@ def routed_records(records: DataFrame, clock) -> DataFrame:
         F.when(F.col("action") == "skip", F.col("value")).alias("value"),
         fence(code).alias("_code"),
     )
-    if spread is records:
-        # Copies are rare: shuffle on the record key, no map-side partial.
-        slim = slim.repartition("partition", "offset")
+    # Copies are rare: shuffle on the record key, no map-side partial.
+    slim = slim.repartition("partition", "offset")
     keys = [c for c in slim.columns if c != "_code"]
     deduped = slim.groupBy(*keys).agg(F.max("_code").alias("_code"))
     name = F.element_at(F.array(*[F.lit(o) for o in _OUTCOMES]), F.col("_code").cast("int"))

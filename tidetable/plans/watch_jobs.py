@@ -17,7 +17,6 @@ from tidetable.plans.ingest import ingest_watch, validated_records
 from tidetable.runtime import apply_job_settings, processing_clock, run_folder
 from tidetable.sinks.tables import create_history_table, read_history, read_rejects
 from tidetable.sources import tables as src
-from tidetable.sources.topics import spread_for_decode
 
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -137,49 +136,26 @@ def watch_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watch_resent_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies stored byte-identical at two or more distinct records.
 
-    Two passes so that most bodies never cross the network. The first
-    shuffles only a 96-bit hash of each body with its record key and keeps
-    the hashes seen at two or more records. The second takes just the
-    records with such a hash (a semi join; adaptive execution broadcasts the
-    candidate hashes when they are small) and groups them by the exact body,
-    so a hash collision cannot merge different bodies.
+    Copies of a record are removed first, by record key. Bodies are then
+    counted by a 96-bit hash, which combines before the shuffle, and only the
+    bodies whose hash repeats are grouped by their exact bytes, so a hash
+    collision cannot merge different bodies and a body sent very often
+    burdens no single task.
     """
     apply_job_settings(spark)
     records = (
         src.watch_messages(spark, tables_dir)
         .where(F.col("value").isNotNull())
-        .select(
-            "value",
-            "partition",
-            "offset",
-            "timestamp",
-            F.xxhash64("value").alias("_h1"),
-            F.hash("value").alias("_h2"),
-        )
-    )
-    keys = records.select("_h1", "_h2", "partition", "offset").repartition("_h1", "_h2")
-    candidates = (
-        keys.distinct()
-        .groupBy("_h1", "_h2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_h1", "_h2")
+        .select("value", "partition", "offset", "timestamp", F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"))
     )
-    resent = records.join(candidates, ["_h1", "_h2"], "left_semi")
-    per_record = (
-        resent.repartition("value")
-        .groupBy("value", "partition", "offset")
-        .agg(F.min("timestamp").alias("ts"))
-    )
-    return (
-        per_record.groupBy("value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("ts").alias("first_seen"),
-            F.max("ts").alias("last_seen"),
-        )
-        .where(F.col("copies") >= 2)
+    once = records.groupBy("partition", "offset", "_h1", "_h2").agg(F.min("timestamp").alias("ts"))
+    repeated = once.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_h1", "_h2")
+    resent = records.join(repeated, ["_h1", "_h2"], "left_semi")
+    per_record = resent.groupBy("partition", "offset", "value").agg(F.min("timestamp").alias("ts"))
+    per_body = per_record.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
     )
+    return per_body.where("copies >= 2")
 
 
 def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,8 +210,9 @@ def watch_client_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_of(records: DataFrame) -> DataFrame:
     """Envelope facts of topic records: decoded, version, event_type and the
     JSON kind of the payload ('object', 'null', 'absent' or 'other')."""
-    env = J.fields(J.decode_object(F.col("value")), ["version", "type", "payload"])
-    staged = records.select("topic", "partition", "offset", env.alias("e"))
+    env = J.fields(J.whole_object(F.col("_json"), F.col("value")), ["version", "type", "payload"])
+    parsed = records.select("*", J.parse_body(F.col("value")).alias("_json"))
+    staged = parsed.select("topic", "partition", "offset", env.alias("e"))
     decoded = F.col("e").isNotNull()
 
     def text(key: str):
@@ -268,4 +245,4 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     both = src.watch_messages(spark, tables_dir).unionByName(src.video_messages(spark, tables_dir))
-    return envelope_of(spread_for_decode(both, ("topic", "partition", "offset"))).distinct()
+    return envelope_of(both).distinct()

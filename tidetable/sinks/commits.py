@@ -1,18 +1,23 @@
-"""Per-micro-batch commit markers that make ``foreachBatch`` writes replay-safe.
-
-A streaming query records its progress only after ``foreachBatch`` returns,
-so a failure between a sink write and that record makes Spark run the same
-batch id again on restart. Each output writes a marker named by the query
-and batch id next to its data once the write has finished; a replayed batch
-finds the marker and skips the write. Markers live in a folder whose name
-starts with ``_``, which Spark's file readers ignore.
+"""Appends that happen exactly once, also when a job dies half-way.
+
+A batch of rows is written to a hidden attempt folder of its table first.
+Once that is complete, a marker named by the query and the batch names the
+attempt: this is the commit. Its files are then moved into the table under
+names that hold the query and batch. A batch that is run again finds the
+marker, writes nothing, and only finishes the moves. Without a marker it
+starts a new attempt, and what an earlier one left stays hidden. Folders
+that start with ``_`` are ignored by Spark's file readers.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 MARKER_DIR = "_batch_commits"
+ATTEMPT_DIR = "_attempts"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -21,40 +26,57 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
-def marker_path(output_path: str, query_name: str, batch_id: int) -> str:
-    return f"{output_path.rstrip('/')}/{MARKER_DIR}/{query_name}-{batch_id}"
+def _committed_attempt(spark: SparkSession, marker: str) -> str | None:
+    fs, path = _fs_path(spark, marker)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def is_committed(spark: SparkSession, output_path: str, query_name: str, batch_id: int) -> bool:
-    fs, p = _fs_path(spark, marker_path(output_path, query_name, batch_id))
-    return bool(fs.exists(p))
+def commit_attempt(spark: SparkSession, output_path: str, batch_name: str, attempt: str) -> None:
+    """Make ``attempt`` the one that counts. The marker gets its name only
+    once its content is written, so it is never seen half-written."""
+    folder = f"{output_path}/{MARKER_DIR}"
+    fs, unfinished = _fs_path(spark, f"{folder}/.{batch_name}-{attempt}")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(attempt.encode()))
+    out.close()
+    if not fs.rename(unfinished, _fs_path(spark, f"{folder}/{batch_name}")[1]):
+        raise OSError(f"could not commit {batch_name} to {output_path}")
 
 
-def mark_committed(
-    spark: SparkSession, output_path: str, query_name: str, batch_id: int, attempt: str = ""
-) -> None:
-    """Record the batch as written; ``attempt`` names the folder that holds
-    the batch's committed output when attempts write to separate folders."""
-    fs, p = _fs_path(spark, marker_path(output_path, query_name, batch_id))
-    out = fs.create(p, True)
-    out.write(bytearray(attempt.encode("utf-8")))
-    out.close()
+def publish(spark: SparkSession, output_path: str, batch_name: str, attempt: str) -> None:
+    """Move the attempt's files that are still hidden into the table."""
+    fs, hidden = _fs_path(spark, f"{output_path}/{ATTEMPT_DIR}/{attempt}")
+    if not fs.exists(hidden):
+        return
+    base, files = fs.getFileStatus(hidden).getPath().toUri().getPath(), fs.listFiles(hidden, True)
+    while files.hasNext():
+        source = files.next().getPath()
+        if source.getName().startswith(("_", ".")):
+            continue
+        inside = source.getParent().toUri().getPath()[len(base) :]
+        target = _fs_path(spark, f"{output_path}{inside}/{batch_name}-{source.getName()}")[1]
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
 
-def committed_attempts(spark: SparkSession, output_path: str, query_name: str) -> dict[int, str]:
-    """Batch id -> committed attempt, from the markers of one query."""
-    fs, folder = _fs_path(spark, f"{output_path.rstrip('/')}/{MARKER_DIR}")
-    if not fs.exists(folder):
-        return {}
-    found = {}
-    prefix = f"{query_name}-"
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            stream = fs.open(status.getPath())
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            found[int(name[len(prefix):])] = reader.readLine() or ""
-            reader.close()
-    return found
+def write_once(
+    spark: SparkSession, output_path: str, write: Callable[[str], None], batch: tuple[str, int] | None = None
+) -> None:
+    """Add what ``write`` puts into the folder it is given to the table at
+    ``output_path``, once for each ``batch`` (query name, batch id). Without
+    ``batch`` every call is a batch of its own."""
+    output_path = output_path.rstrip("/")
+    batch_name = "{}-{}".format(*(batch or ("append", uuid.uuid4().hex)))
+    attempt = _committed_attempt(spark, f"{output_path}/{MARKER_DIR}/{batch_name}")
+    if attempt is None:
+        attempt = f"{batch_name}-{uuid.uuid4().hex}"
+        write(f"{output_path}/{ATTEMPT_DIR}/{attempt}")
+        commit_attempt(spark, output_path, batch_name, attempt)
+    publish(spark, output_path, batch_name, attempt)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetable import schemas
+from tidetable.sinks.commits import write_once
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -37,8 +38,9 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.WATCH_ROW).parquet(path)
 
 
-def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append history rows to the existing table at ``path``.
+def append_history(spark: SparkSession, rows: DataFrame, path: str, batch: tuple[str, int] | None = None) -> None:
+    """Append history rows to the existing table at ``path``, in one commit
+    (see :func:`tidetable.sinks.commits.write_once` for ``batch``).
 
     Fails when the table is missing, so a job can never create a table with
     the wrong layout by accident. Rows are rebalanced by day first: adaptive
@@ -54,21 +56,19 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
         # Without adaptive execution a rebalance is a plain hash on the day,
         # which would send a whole day to one task; then keep the input split.
         rows = rows.hint("rebalance", "event_day")
-    (
-        rows.sortWithinPartitions("event_day")
-        .write.mode("append")
-        .option("compression", "zstd")
-        .partitionBy("event_day")
-        .parquet(path)
-    )
+    writer = rows.sortWithinPartitions("event_day").write.option("compression", "zstd").partitionBy("event_day")
+    write_once(spark, path, writer.parquet, batch)
 
 
-def append_rejects(rows: DataFrame, path: str) -> None:
-    """Append quarantine rows (partition, offset, reason, value)."""
-    rows.select("partition", "offset", "reason", "value").write.mode("append").option(
-        "compression", "zstd"
-    ).parquet(path)
+def append_rejects(rows: DataFrame, path: str, batch: tuple[str, int] | None = None) -> None:
+    """Append quarantine rows (partition, offset, reason, value), in one
+    commit."""
+    writer = rows.select("partition", "offset", "reason", "value").write.option("compression", "zstd")
+    write_once(rows.sparkSession, path, writer.parquet, batch)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a quarantine; none if nothing was ever rejected."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schemas.REJECT)
     return spark.read.schema(schemas.REJECT).parquet(path)

@@ -1,6 +1,6 @@
-"""Topic sources: landed record folders in batch or as a stream, or Kafka.
+"""Topic sources: landed record folders or Kafka, as streams.
 
-All three give the same columns (``key, value, topic, partition, offset,
+Both give the same columns (``key, value, topic, partition, offset,
 timestamp``) so every transform downstream is shared.
 """
 
@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetable.schemas import TOPIC_RECORD
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed topic records (a Parquet file or folder)."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
-
-
 def stream_landed(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -53,20 +48,3 @@ def stream_kafka(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
-
-
-def spread_for_decode(records: DataFrame, key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Spread records over all cores before CPU-heavy decoding.
-
-    A large landing folder already scans as many tasks and is returned as
-    is. A scan that yields fewer tasks than the cluster has cores (a few big
-    row groups) would decode on a handful of cores, so it is first hashed
-    across the default parallelism on the record ``key``: later steps that
-    group by that key (removing records landed twice) then find the rows
-    already in place and add no second shuffle.
-    """
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores, *key)
-    return records

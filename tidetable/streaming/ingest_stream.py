@@ -2,11 +2,11 @@
 
 Each micro-batch runs the batch ingestion job on the records that arrived:
 accepted rows are appended to the history table and rejects to the
-quarantine. Progress is the query's checkpoint; every output write is
-guarded by a per-batch marker (see :mod:`tidetable.sinks.commits`), so a
-batch replayed after a failure between the writes and the checkpoint commit
-adds nothing. Records landed twice are dropped by a streaming
-deduplication on (partition, offset), also across micro-batches.
+quarantine. Progress is the query's checkpoint; every output gets a batch in
+one commit (see :mod:`tidetable.sinks.commits`), so a batch replayed after a
+failure adds nothing. Records landed twice are dropped, however far apart
+they land, by the ranges of offsets taken so far
+(:mod:`tidetable.streaming.offsets`).
 
 No event-time watermark is used: a late event lands in its own day
 partition, however late it is.
@@ -18,27 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.plans.ingest import ingest_watch
-from tidetable.sinks.tables import create_history_table
+from tidetable.sinks.tables import folder_exists
+from tidetable.streaming.offsets import TakenOffsets
 
 QUERY_NAME = "watch_ingest"
 
 
-def dedup_records(records: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Drop records already seen at the same (partition, offset).
-
-    Without ``state_horizon`` the deduplication state keeps every key seen.
-    With it (e.g. ``"2 days"``), keys are forgotten once the broker time has
-    moved that far past them, which bounds the state; use it only on
-    sources whose broker time rises within a partition, such as Kafka, as
-    rows older than the horizon are then dropped.
-    """
-    if state_horizon:
-        return records.withWatermark("timestamp", state_horizon).dropDuplicatesWithinWatermark(
-            ["partition", "offset"]
-        )
-    return records.dropDuplicates(["partition", "offset"])
-
-
 def start_watch_ingest(
     spark: SparkSession,
     records: DataFrame,
@@ -48,26 +33,27 @@ def start_watch_ingest(
     clock,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_horizon: str | None = None,
     deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream over streaming topic ``records``.
 
     ``available_now`` drains what is available in capped micro-batches and
     stops; otherwise the query runs on ``processing_time`` until stopped.
-    The history table is created when missing. ``clock`` is the processing
+    The history table must exist. ``clock`` is the processing
     time stamped on rows (a Column such as ``current_timestamp()``, or a
-    fixed instant for reproducible backfills). ``deduplicate=False`` drops
-    the deduplication state for sources that never deliver a record twice,
+    fixed instant for reproducible backfills). ``deduplicate=False`` keeps
+    no offsets, for sources that never deliver a record twice,
     such as Spark's Kafka source, which reads each offset once per
     checkpoint; a landing folder can hold copies and needs it.
     """
-    create_history_table(spark, history_path)
+    if not folder_exists(spark, history_path):
+        raise FileNotFoundError(f"watch history table not found: {history_path}")
+    taken = TakenOffsets(spark, f"{checkpoint}/taken_offsets") if deduplicate else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_watch(
             batch.sparkSession,
-            batch,
+            taken.fresh(batch, batch_id) if taken else batch,
             history_path,
             quarantine_path,
             clock,
@@ -75,8 +61,7 @@ def start_watch_ingest(
         )
 
     writer = (
-        (dedup_records(records, state_horizon) if deduplicate else records)
-        .writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
+        records.writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .foreachBatch(write_batch)

@@ -9,26 +9,22 @@ each other join into one session.
 
 This keeps no per-window state in the query and needs no watermark, so a
 row arriving weeks late still lands in its window, and the state does not
-grow with the history. Each batch writes its partials into a new attempt
-folder and then a commit marker naming that attempt; a replayed batch with
-a marker writes nothing, and readers take only committed attempts, so a
-failed attempt can never be counted twice.
+grow with the history. Each batch adds its partials in one commit; a
+replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidetable.operators.ordered import gap_sessions
-from tidetable.plans.history_jobs import SESSION_GAP_MICROS, sessionize
+from tidetable.plans.history_jobs import SESSION_GAP_MICROS, merge_fragments, sessionize
 from tidetable.schemas import WATCH_ROW
-from tidetable.sinks.commits import committed_attempts, is_committed, mark_committed
+from tidetable.sinks.commits import write_once
+from tidetable.sinks.tables import folder_exists
 
 ROLLUP = "rollup"
 
@@ -79,18 +75,8 @@ def session_fragments(rows: DataFrame) -> DataFrame:
 
 def merge_session_fragments(partials: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Join fragments closer than the gap into whole sessions."""
-    labelled = gap_sessions(
-        partials.withColumnRenamed("session_start", "_start").withColumnRenamed("session_end", "_end"),
-        "user_id",
-        "_start",
-        "_end",
-        gap_micros,
-    )
-    return labelled.groupBy("user_id", "session_start").agg(
-        F.max("_end").alias("session_end"),
-        F.sum("events").cast("long").alias("events"),
-        F.sum("bytes").cast("long").alias("bytes"),
-    )
+    named = {"session_start": "_start", "session_end": "_end"}
+    return merge_fragments(partials.withColumnsRenamed(named), gap_micros)
 
 
 def start_rollup_stream(
@@ -103,22 +89,16 @@ def start_rollup_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Stream the history table's new files and write ``rollup`` of each
-    micro-batch to ``<partials_path>/batch_id=<id>``."""
+    """Stream the history table's new files and add ``rollup`` of each
+    micro-batch to the partials."""
     reader = spark.readStream.schema(WATCH_ROW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.parquet(history_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if is_committed(session, partials_path, ROLLUP, batch_id):
-            return
-        attempt = uuid.uuid4().hex
-        rollup(batch).write.option("compression", "zstd").parquet(
-            f"{partials_path}/batch_id={batch_id}/attempt={attempt}"
-        )
-        mark_committed(session, partials_path, ROLLUP, batch_id, attempt)
+        partials = rollup(batch).write.option("compression", "zstd")
+        write_once(batch.sparkSession, partials_path, partials.parquet, (ROLLUP, batch_id))
 
     writer = (
         rows.writeStream.option("checkpointLocation", checkpoint)
@@ -132,14 +112,10 @@ def start_rollup_stream(
     return writer.start()
 
 
-def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Partials of committed attempts only."""
-    committed = committed_attempts(spark, partials_path, ROLLUP)
-    keys = spark.createDataFrame(
-        [(int(b), a) for b, a in committed.items()], "batch_id long, attempt string"
-    )
-    rows = spark.read.parquet(partials_path)
-    # One row per committed micro-batch: small next to the partials.
-    return rows.join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi").drop(
-        "batch_id", "attempt"
-    )
+def read_partials(spark: SparkSession, partials_path: str, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The partials that ``rollup`` has written so far; none before the first
+    micro-batch."""
+    schema = rollup(spark.createDataFrame([], WATCH_ROW)).schema
+    if not folder_exists(spark, partials_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(partials_path)

@@ -9,19 +9,11 @@ split into batches, and a replayed or late batch can never undo a later
 change or bring back a deleted video. :func:`compact_changelog` folds the
 log into a new base.
 
-Each batch writes its log and feed rows into a new attempt folder and then
-a commit marker; a replayed batch whose marker exists writes nothing. A
-batch that failed before its marker is written again in a new folder: the
-repeated log rows and feed actions are identical to the first ones, and
-both the latest-change read and the feed are unaffected by repeats. Nothing
-is overwritten or deleted. Skipped records go to the quarantine once per
-batch.
+Every output gets a batch in one commit, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +24,15 @@ from tidetable.operators.video import ORDER_COLUMNS, apply_changes, last_change_
 from tidetable.plans.video_jobs import INDEX_NAME, routed_records
 from tidetable.runtime import freeze_clock
 from tidetable.schemas import DOCUMENT_COLUMNS, VIDEO_DOCUMENT
-from tidetable.sinks.commits import is_committed, mark_committed
+from tidetable.sinks.commits import _fs_path, write_once
 from tidetable.sinks.feed import index_feed, write_feed
 from tidetable.sinks.tables import append_rejects, folder_exists
-from tidetable.streaming.ingest_stream import dedup_records
+from tidetable.streaming.offsets import TakenOffsets
 
 QUERY_NAME = "video_sync"
+FOLDED = "_folded"
+# Batches in the log before it is folded.
+FOLD_AFTER = 16
 
 CHANGE = StructType(
     [
@@ -48,32 +43,48 @@ CHANGE = StructType(
         StructField("action", StringType()),
     ]
     + [f for f in VIDEO_DOCUMENT.fields if f.name != "video_id"]
-    + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
 )
 
 
-def read_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """All logged net changes (empty when nothing was logged yet)."""
-    if not folder_exists(spark, changelog_path):
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the sub-folders named ``<prefix><number>``."""
+    if not folder_exists(spark, folder):
+        return []
+    fs, path = _fs_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix))
+
+
+def _folded_batches(spark: SparkSession, changelog_path: str) -> list[int]:
+    folder = f"{changelog_path}/{FOLDED}"
+    return [n for n in _numbered(spark, folder, "upto=") if folder_exists(spark, f"{folder}/upto={n}/_SUCCESS")]
+
+
+def read_changelog(spark: SparkSession, changelog_path: str, without_batch: int | None = None) -> DataFrame:
+    """The logged net changes: the folded log and the batches since (none
+    when nothing was logged yet)."""
+    folded = [n for n in _folded_batches(spark, changelog_path) if without_batch is None or n < without_batch][-1:]
+    since = folded[0] if folded else -1
+    batches = [n for n in _numbered(spark, changelog_path, "batch_id=") if n > since and n != without_batch]
+    paths = [f"{changelog_path}/{FOLDED}/upto={n}" for n in folded] + [f"{changelog_path}/batch_id={n}" for n in batches]
+    if not paths:
         return spark.createDataFrame([], CHANGE)
-    return spark.read.schema(CHANGE).parquet(changelog_path)
+    return spark.read.schema(CHANGE).parquet(*paths)
 
 
 def current_documents(spark: SparkSession, base: DataFrame, changelog_path: str) -> DataFrame:
     """Documents now: the base with the latest logged change per video applied."""
-    changes = read_changelog(spark, changelog_path).drop("batch_id", "attempt")
-    return apply_changes(base, last_change_per_video(changes))
+    return apply_changes(base, last_change_per_video(read_changelog(spark, changelog_path)))
 
 
-def compact_changelog(spark: SparkSession, base: DataFrame, changelog_path: str, new_base_path: str) -> None:
-    """Write the current documents as a new base at ``new_base_path``.
-
-    Readers switch to the new base with an empty log; the old base and log
-    stay in place until their owner removes them.
-    """
-    current_documents(spark, base, changelog_path).write.option(
-        "compression", "zstd"
-    ).parquet(new_base_path)
+def fold_changelog(spark: SparkSession, changelog_path: str) -> None:
+    """Reduce the log to the last change per video. Its broker position and
+    deletes stay, so a late change can still not undo a later one. The files
+    folded are left in place for their owner to remove."""
+    batches = _numbered(spark, changelog_path, "batch_id=")
+    if batches and batches[-1] not in _folded_batches(spark, changelog_path):
+        net = last_change_per_video(read_changelog(spark, changelog_path)).select(*CHANGE.names)
+        net.write.mode("append").option("compression", "zstd").parquet(f"{changelog_path}/{FOLDED}/upto={batches[-1]}")
 
 
 def sync_batch(
@@ -87,10 +98,6 @@ def sync_batch(
 ) -> None:
     """Apply one micro-batch of change records."""
     routed = routed_records(batch, freeze_clock(spark, clock)).persist(StorageLevel.MEMORY_AND_DISK)
-    # Evaluate the batch once even when every write below is skipped as
-    # already done: the stream's deduplication state commits only when its
-    # micro-batch runs.
-    routed.count()
     try:
         _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path)
     finally:
@@ -98,34 +105,26 @@ def sync_batch(
 
 
 def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path) -> None:
-    if not is_committed(spark, quarantine_path, QUERY_NAME, batch_id):
-        skipped = routed.where(F.col("action") == "skip")
-        append_rejects(skipped.select("partition", "offset", "reason", "value"), quarantine_path)
-        mark_committed(spark, quarantine_path, QUERY_NAME, batch_id)
+    batch = (QUERY_NAME, batch_id)
+    skipped = routed.where(F.col("action") == "skip")
+    append_rejects(skipped.select("partition", "offset", "reason", "value"), quarantine_path, batch)
 
     accepted = routed.where(F.col("action") != "skip").select(
         *ORDER_COLUMNS, "action", *DOCUMENT_COLUMNS
     )
     net = last_change_per_video(accepted)
     # Changes logged by earlier batches; only a newer change reaches the feed.
-    prior = (
-        read_changelog(spark, changelog_path)
-        .where(F.col("batch_id") != batch_id)
-        .groupBy("video_id")
-        .agg(F.max(position()).alias("_prior"))
-    )
+    prior = read_changelog(spark, changelog_path, without_batch=batch_id)
+    prior = prior.groupBy("video_id").agg(F.max(position()).alias("_prior"))
     effective = net.join(prior, "video_id", "left").where(
         F.col("_prior").isNull() | (position() > F.col("_prior"))
     )
-    if is_committed(spark, changelog_path, QUERY_NAME, batch_id):
-        return
-    attempt = uuid.uuid4().hex
-    logged = [f.name for f in CHANGE.fields if f.name not in ("batch_id", "attempt")]
-    net.select(*logged).write.option("compression", "zstd").parquet(
-        f"{changelog_path}/batch_id={batch_id}/attempt={attempt}"
-    )
-    write_feed(index_feed(effective, INDEX_NAME), f"{feed_path}/batch_id={batch_id}/attempt={attempt}")
-    mark_committed(spark, changelog_path, QUERY_NAME, batch_id, attempt)
+    write_once(spark, feed_path, lambda path: write_feed(index_feed(effective, INDEX_NAME), f"{path}/batch_id={batch_id}"), batch)
+    log = net.select(*CHANGE.names).write.option("compression", "zstd")
+    write_once(spark, changelog_path, lambda path: log.parquet(f"{path}/batch_id={batch_id}"), batch)
+    folded = _folded_batches(spark, changelog_path)
+    if batch_id - (folded[-1] if folded else -1) >= FOLD_AFTER:
+        fold_changelog(spark, changelog_path)
 
 
 def start_video_sync(
@@ -138,7 +137,6 @@ def start_video_sync(
     clock,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_horizon: str | None = None,
     deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the sync stream over streaming video ``records``.
@@ -148,14 +146,16 @@ def start_video_sync(
     ``deduplicate=False`` only costs repeated quarantine rows for copies.
     """
 
+    taken = TakenOffsets(spark, f"{checkpoint}/taken_offsets") if deduplicate else None
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = taken.fresh(batch, batch_id) if taken else batch
         sync_batch(
             batch.sparkSession, batch, batch_id, changelog_path, feed_path, quarantine_path, clock
         )
 
     writer = (
-        (dedup_records(records, state_horizon) if deduplicate else records)
-        .writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
+        records.writeStream.queryName(f"{QUERY_NAME}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .foreachBatch(write_batch)
