@@ -31,7 +31,7 @@ def own_text(text: Column) -> Column:
 def passages(messages: DataFrame) -> DataFrame:
     """message_id, level (0: its own words) and ``key``, the hash of each
     passage. Blank lines end a passage."""
-    lines = messages.select("message_id", F.xxhash64("text").alias("part"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    lines = messages.select("message_id", "text").distinct().select("message_id", F.xxhash64("text").alias("part"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     marks = F.regexp_extract("line", MARKS, 0)
     words = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"\s+", " ")))
     lines = lines.select("message_id", "part", "at", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), words.alias("words"))
