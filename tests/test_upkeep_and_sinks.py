@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidetable.plans import history_jobs
 from tidetable.plans.ingest import ingest_watch
-from tidetable.plans.upkeep import compact_history, file_sizes, provision_tables, read_compacted
+from tidetable.plans.upkeep import compact_history, live_files, provision_tables, read_compacted
 from tidetable.schemas import TOPIC_RECORD, WATCH_COLUMNS
 from tidetable.sinks.tables import append_history, create_history_table, read_history
 
@@ -49,8 +49,10 @@ def test_append_keeps_existing_rows_and_partitions_by_event_day(spark):
     table = read_history(spark, history)
     assert table.count() > old.count()
     assert table.where(F.to_date(F.col("event_ts")) != F.col("event_day")).count() == 0
-    assert_same(spark_rows(table.join(old.select(*WATCH_COLUMNS), WATCH_COLUMNS, "left_semi")),
-                spark_rows(table.join(old.select(*WATCH_COLUMNS).distinct(), WATCH_COLUMNS, "left_semi")), "semi")
+    fresh = create_history_table(spark, f"{work}/fresh")
+    ingest_watch(spark, spark.read.schema(TOPIC_RECORD).parquet(f"{d}/watch_messages.parquet"), fresh, f"{work}/q2", CLOCK)
+    expected = spark_rows(old, WATCH_COLUMNS) + spark_rows(read_history(spark, fresh), WATCH_COLUMNS)
+    assert_same(spark_rows(table, WATCH_COLUMNS), expected, "old rows and new ones")
     for f in glob.glob(f"{history}/event_day=*/*.parquet"):
         assert ".zstd." in os.path.basename(f)
 
@@ -68,18 +70,21 @@ def test_compaction_keeps_rows_and_merges_files(spark):
     d = data_dir("sf0.01")
     work = tempfile.mkdtemp()
     rows = spark.read.parquet(f"{d}/watch_history.parquet").select(*WATCH_COLUMNS)
+    work += "/with space"
     rows.withColumn("_p", (F.rand(1) * 4).cast("int")).repartition(64, "event_day", "_p").drop("_p") \
         .write.partitionBy("event_day").parquet(f"{work}/t")
-    before = file_sizes(spark, f"{work}/t").count()
+    before = live_files(spark, f"{work}/t").count()
     result = compact_history(spark, f"{work}/t", f"{work}/c")
     assert result.days and result.files_after < before
     assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), spark_rows(rows), "rows")
-    assert compact_history(spark, f"{work}/c", f"{work}/c2").days == []
-    # Rows appended to a compacted day afterwards stay visible.
+    assert compact_history(spark, f"{work}/t", f"{work}/c").days == []  # nothing new, nothing to do
+    # Rows appended to a compacted day stay visible, and only that day is taken again.
     late = rows.where(F.col("event_day") == result.days[0]).limit(5)
     late.write.mode("append").partitionBy("event_day").parquet(f"{work}/t")
-    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")),
-                spark_rows(rows.unionByName(late)), "rows with late appends")
+    both = spark_rows(rows.unionByName(late))
+    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), both, "rows with late appends")
+    assert compact_history(spark, f"{work}/t", f"{work}/c").days == [result.days[0]]
+    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), both, "rows after the second run")
 
 
 def test_sketches_within_bounds(spark):

@@ -20,8 +20,9 @@ from tidetable.operators.snapshots import (
     property_value,
     with_running_counts,
 )
-from tidetable.runtime import apply_job_settings, processing_clock, shared_root
+from tidetable.runtime import apply_job_settings, processing_clock, run_folder, shared_root
 from tidetable.schemas import SNAPSHOT_MAX_AGE_MS, TARGET_FILE_BYTES
+from tidetable.sinks.commits import write_once
 from tidetable.sources import tables as src
 
 MAX_AGE_PROPERTY = "history.expire.max-snapshot-age-ms"
@@ -163,6 +164,40 @@ def reclaimable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def expire_snapshots(tables: DataFrame, snapshots: DataFrame, files: DataFrame, clock, metadata_path: str) -> DataFrame:
+    """Carry out the expiry and report it, one row for each table.
+
+    The snapshots that stay become the new metadata, committed to
+    ``metadata_path``/snapshots in one step. Only then are the files that no
+    kept snapshot holds listed in ``metadata_path``/released, for deletion.
+    The next run starts from the new metadata and finds nothing to expire at
+    the same clock.
+    """
+    spark = tables.sparkSession
+    flagged = expiring_flags(tables, snapshots, clock)
+    kept = flagged.where("not expiring").select(*snapshots.columns)
+    write_once(spark, f"{metadata_path}/snapshots", kept.write.parquet)
+    counted = with_running_counts(flagged, {"expiring": F.col("expiring"), "kept": ~F.col("expiring")})
+    held = files_with_counts(files, counted, ["expiring", "kept"])
+    released = (F.col("expiring_in") > 0) & (F.col("kept_in") == 0)
+    write_once(spark, f"{metadata_path}/released", held.where(released).select("table_uuid", "file_path", "file_size_bytes").write.parquet)
+    of_snapshots = flagged.groupBy("table_uuid").agg(F.count_if("expiring").alias("expired_snapshots"), F.count_if(~F.col("expiring")).alias("kept_snapshots"))
+    of_files = held.groupBy("table_uuid").agg(
+        F.count_if(released).alias("released_files"),
+        F.sum(F.when(released, F.col("file_size_bytes"))).alias("released_bytes"),
+        F.count_if(F.col("kept_in") > 0).alias("kept_files"),
+        F.sum(F.when(F.col("kept_in") > 0, F.col("file_size_bytes"))).alias("kept_bytes"),
+    )
+    report = tables.select("table_uuid").join(of_snapshots, "table_uuid", "left").join(of_files, "table_uuid", "left")
+    return report.na.fill(0)
+
+
+def snapshot_retention_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expire the snapshots of every table and report what that frees."""
+    tables, snapshots, files = _meta(spark, tables_dir)
+    return expire_snapshots(tables, snapshots, files, processing_clock(spark), run_folder(spark, "retention"))
+
+
 def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that no listed snapshot of their table holds any more."""
     _, snapshots, files = _meta(spark, tables_dir)
@@ -265,9 +300,11 @@ def snapshot_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
         .checkpoint()
     )
     jumps = []
-    # 63 doublings reach past any chain a 64-bit count can describe; the
-    # bound also stops a corrupt, cyclic parent chain.
-    while len(jumps) < 63 and not jump.where(F.col("up").isNotNull()).isEmpty():
+    # A chain is no longer than its table has snapshots.
+    longest = snapshots.groupBy("table_uuid").count().agg(F.max("count")).first()[0] or 0
+    while not jump.where(F.col("up").isNotNull()).isEmpty():
+        if 2 ** len(jumps) > longest:
+            raise ValueError("the parent links of a table's snapshots form a cycle")
         jumps.append(jump)
         nxt = jump.select(F.col("snapshot_id").alias("_mid"), F.col("up").alias("_up2"))
         jump = (

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidetable.operators.ordered import gap_sessions
+from tidetable.functions.isotime import utc_day
+from tidetable.operators.ordered import gap_sessions, previous_value
 from tidetable.runtime import apply_job_settings
 from tidetable.sources import tables as src
 
@@ -353,3 +354,27 @@ def approx_top_videos(spark: SparkSession, tables_dir: str, share: float = 0.01,
     total = history.select(F.count(F.lit(1))).scalar()
     counts = history.groupBy("video_id").agg(F.count(F.lit(1)).alias("events_estimate"))
     return counts.where(F.col("events_estimate") >= F.lit(share) * total)
+
+
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers of each weekly cohort (by first active week, from
+    Monday) are active in later weeks."""
+    week = F.trunc(utc_day(F.col("event_ts")), "week")
+    viewers = _history(spark, tables_dir, None).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    active = viewers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = F.floor(F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active_viewers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_viewers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "active_viewers", (F.col("active_viewers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def video_next_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What viewers start right after each video: steps and viewers for each
+    pair of different videos."""
+    starts = _history(spark, tables_dir, None).where(F.col("event_type").isin("watch.started", "WATCH_STARTED"))
+    starts = starts.select("user_id", "video_id", "event_ts").distinct()
+    steps = previous_value(starts, "user_id", "event_ts", ["event_ts", "video_id"], "video_id", "from_video_id", 86_400)
+    steps = steps.where("from_video_id <> video_id").groupBy("from_video_id", F.col("video_id").alias("to_video_id"))
+    return steps.agg(F.count(F.lit(1)).alias("steps"), F.count_distinct("user_id").alias("viewers"))

@@ -19,6 +19,7 @@ from tidetable.operators.watch import ACCEPTED, WATCH_REASONS, classify_watch
 from tidetable.runtime import apply_job_settings, freeze_clock
 from tidetable.schemas import WATCH_COLUMNS
 from tidetable.sinks.tables import append_history, append_rejects
+from tidetable.sources.topics import by_record
 
 
 OUTCOMES = [ACCEPTED, *WATCH_REASONS]
@@ -35,9 +36,6 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
     the history columns, the broker ``timestamp`` and, for rejects only, the
     body. ``extra`` names further columns of :func:`classify_watch` to keep.
 
-    Keeping the body only where it is needed keeps the deduplication
-    shuffle small: accepted records travel as their flattened row.
-
     Copies of a record are identical, so deduplication groups on the record
     columns; the outcome and the clock flag come out of the aggregate as a
     small integer and a boolean. That keeps the aggregate hash-based (its
@@ -46,7 +44,7 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
     so repeat, the whole decode; the fence does the same for filters on the
     grouping keys, such as the NULL checks a join infers.
     """
-    classified = classify_watch(records, clock)
+    classified = classify_watch(by_record(records), clock)
     extra = tuple(extra)
     codes = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("outcome"))
     slim = classified.select(
@@ -59,10 +57,6 @@ def validated_records(records: DataFrame, clock, extra: tuple[str, ...] = ()) ->
         fence(codes).alias("_outcome_code"),
         F.col("from_clock"),
     )
-    # Copies are rare, so a map-side partial aggregate would only build a hash
-    # map of every row; the flattened rows are shuffled on the record key and
-    # copies removed after that.
-    slim = slim.repartition("partition", "offset")
     keys = [c for c in slim.columns if c not in ("_outcome_code", "from_clock")]
     deduped = slim.groupBy(*keys).agg(
         F.max("_outcome_code").alias("_outcome_code"),

@@ -3,27 +3,25 @@
 Provisioning declares the table in the session catalog (namespace, schema,
 day partitioning, properties) and is safe to repeat.
 
-Compaction rewrites the days whose files are mostly small into files near
-the target size:
-
-1. list the table's files with their sizes (a distributed listing that
-   reads no file contents) and pick days holding at least two small files;
-2. read those days only (partition pruning) and write them to a new
-   location, ``ceil(day bytes / target)`` files per day;
-3. compare each rewritten day's row count and order-independent row
-   fingerprint with the original before anyone reads the new files;
-4. record the exact input files in a manifest next to the new files.
-   Readers then take the compacted files plus every original file not in
-   the manifest (:func:`read_compacted`), so rows appended to a compacted
-   day after the run stay visible.
-
-The original folder is never rewritten in place, so a streaming sink or a
-concurrent appender keeps working; late rows may land in a compacted day
-later, and a later run over the combined table picks that day up again.
+Compaction combines the small files of a day into files near the target
+size; files that have that size already stay as they are. It can run as
+often as wanted, while rows keep being appended:
+
+1. count the rows of every live file and pick the days where combining the
+   small files gives fewer of them;
+2. write the list of their files to storage, and go on with what was written,
+   so that files appended meanwhile are never taken for copied ones;
+3. write the rows of the listed files to a hidden folder and compare their
+   number with the listed counts, and their fingerprints with the originals;
+4. rename the folder, list included: that one step commits the run.
+
+Readers take the files of the table and of all committed runs, less those on
+the lists (:func:`read_compacted`). No existing file is touched.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +29,11 @@ from pyspark.sql import functions as F
 
 from tidetable import schemas
 from tidetable.runtime import apply_job_settings
+from tidetable.sinks.commits import _fs_path
 from tidetable.sinks.tables import folder_exists, read_history
 
 MOVED_FILES = "_moved_files"
+RUNS = "runs"
 
 
 def provision_tables(
@@ -56,40 +56,25 @@ def provision_tables(
     return spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}")
 
 
-def file_sizes(spark: SparkSession, table_path: str) -> DataFrame:
-    """(file_path, event_day, size) of every data file of the table.
+def live_rows(spark: SparkSession, table_path: str, compacted_path: str | None = None) -> DataFrame:
+    """The table's rows with ``_file`` and ``_size`` of the file that holds
+    them, as readers see the table after the runs in ``compacted_path``."""
 
-    The binary-file source lists files in parallel and, with its content
-    column pruned, never opens them.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(table_path)
-        .select("path", "length")
-    )
-    day = F.regexp_extract("path", r"event_day=(\d{4}-\d{2}-\d{2})", 1)
-    return listing.select(
-        F.col("path").alias("file_path"),
-        F.when(day != "", day).cast("date").alias("event_day"),
-        F.col("length").alias("size"),
-    )
+    def rows(path: str) -> DataFrame:
+        found = read_history(spark, path)
+        return found.select(*schemas.WATCH_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
 
+    if not compacted_path or not folder_exists(spark, f"{compacted_path}/{RUNS}"):
+        return rows(table_path)
+    moved = spark.read.parquet(f"{compacted_path}/{RUNS}/run=*/{MOVED_FILES}").select("_file")
+    return rows(table_path).unionByName(rows(f"{compacted_path}/{RUNS}")).join(moved, "_file", "left_anti")
 
-def candidate_days(
-    spark: SparkSession, table_path: str, target_bytes: int, min_small_files: int = 2
-) -> DataFrame:
-    """Days with at least ``min_small_files`` files below ``target_bytes``,
-    with their total bytes and the number of files to write for them."""
-    sizes = file_sizes(spark, table_path).where(F.col("event_day").isNotNull())
-    per_day = sizes.groupBy("event_day").agg(
-        F.sum(F.when(F.col("size") < target_bytes, 1).otherwise(0)).alias("small_files"),
-        F.sum("size").alias("bytes"),
-    )
-    return per_day.where(F.col("small_files") >= min_small_files).withColumn(
-        "out_files", F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
-    )
+
+def live_files(spark: SparkSession, table_path: str, compacted_path: str | None = None) -> DataFrame:
+    """(_file, _size, event_day, rows) of every live file with rows. Only
+    the day, which is part of the path, is read of them."""
+    rows = live_rows(spark, table_path, compacted_path)
+    return rows.groupBy("_file", "_size", "event_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
@@ -100,80 +85,56 @@ def fingerprint(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class CompactionResult:
-    compacted_path: str
     days: list
     files_before: int
     files_after: int
 
 
 def compact_history(
-    spark: SparkSession,
-    table_path: str,
-    compacted_path: str,
-    target_bytes: int = schemas.TARGET_FILE_BYTES,
+    spark: SparkSession, table_path: str, compacted_path: str, target_bytes: int = schemas.TARGET_FILE_BYTES
 ) -> CompactionResult:
-    """Rewrite the small-file days of the table at ``table_path`` into
-    ``compacted_path`` (which must not exist yet) and record the input files
-    as moved once the rows check out."""
+    """Combine the small files of the table at ``table_path``, and of earlier
+    runs in ``compacted_path``, where that leaves fewer files."""
     apply_job_settings(spark)
-    days = candidate_days(spark, table_path, target_bytes)
-    plan = days.select("event_day", "out_files", "small_files").collect()
-    if not plan:
-        return CompactionResult(compacted_path, [], 0, 0)
-    chosen = [r["event_day"] for r in plan]
-    # The exact input: files of the chosen days as listed now. Rows the
-    # reader finds in other files (appended meanwhile) are not compacted.
-    inputs = (
-        file_sizes(spark, table_path)
-        .where(F.col("event_day").isin(chosen))
-        .select("file_path")
-        .persist()
+    small = live_files(spark, table_path, compacted_path).where((F.col("_size") < target_bytes) & F.col("event_day").isNotNull())
+    days = small.groupBy("event_day").agg(
+        F.count(F.lit(1)).alias("files"), F.ceil(F.sum("_size") / target_bytes).cast("int").alias("out_files")
     )
+    plan = days.where("files > out_files").collect()  # one row for each partition day
+    if not plan:
+        return CompactionResult([], 0, 0)
     # At most one row per partition day: a bounded, small broadcast.
-    spread = F.broadcast(days.select("event_day", "out_files"))
-    original = (
-        read_history(spark, table_path)
-        .where(F.col("event_day").isin(chosen))
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .join(inputs.withColumnRenamed("file_path", "_file"), "_file", "left_semi")
-        .drop("_file")
-    )
-    total_files = sum(r["out_files"] for r in plan)
-    bucketed = original.join(spread, "event_day").withColumn(
-        "_file",
-        F.pmod(F.xxhash64(*[F.col(c) for c in schemas.WATCH_COLUMNS]), F.col("out_files")),
-    )
+    chosen = F.broadcast(spark.createDataFrame([(r["event_day"], r["out_files"]) for r in plan], "event_day date, out_files int"))
+    name = uuid.uuid4().hex
+    hidden = f"{compacted_path}/_unfinished/{name}"
+    small.join(chosen, "event_day").write.parquet(f"{hidden}/{MOVED_FILES}")
+    inputs = spark.read.parquet(f"{hidden}/{MOVED_FILES}")
+    original = live_rows(spark, table_path, compacted_path).join(inputs.select("_file", "out_files"), "_file")
+    part = F.pmod(F.xxhash64(*schemas.WATCH_COLUMNS), F.col("out_files"))
     (
-        bucketed.repartition(total_files, "event_day", "_file")
-        .drop("out_files", "_file")
+        original.withColumn("_part", part)
+        .repartition(sum(r["out_files"] for r in plan), "event_day", "_part")
+        .select(*schemas.WATCH_COLUMNS)
         .sortWithinPartitions("event_day")
-        .write.option("compression", "zstd")
+        .write.mode("append")
+        .option("compression", "zstd")
         .partitionBy("event_day")
-        .parquet(compacted_path)
+        .parquet(hidden)
     )
-    rewritten = read_history(spark, compacted_path)
-    before = fingerprint(original).collect()
-    after = fingerprint(rewritten).collect()
-    if sorted(map(tuple, before)) != sorted(map(tuple, after)):
-        raise RuntimeError("compacted rows differ from the original; readers were not switched")
-    inputs.write.parquet(f"{compacted_path}/{MOVED_FILES}")
-    files_before = inputs.count()
-    inputs.unpersist()
-    files_after = file_sizes(spark, compacted_path).where(F.col("event_day").isNotNull()).count()
-    return CompactionResult(compacted_path, chosen, files_before, files_after)
+    after = {r["event_day"]: r for r in fingerprint(read_history(spark, hidden)).collect()}
+    listed = {r["event_day"]: r["rows"] for r in inputs.groupBy("event_day").agg(F.sum("rows").alias("rows")).collect()}
+    before = {r["event_day"]: r for r in fingerprint(original).collect()}
+    if before != after or listed != {day: r["rows"] for day, r in after.items()}:
+        raise RuntimeError("compacted rows differ from the listed files; the run was not committed")
+    files_after = live_files(spark, hidden).count()
+    fs, source = _fs_path(spark, hidden)
+    target = _fs_path(spark, f"{compacted_path}/{RUNS}/run={name}")[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not commit compaction run {name}")
+    return CompactionResult(sorted(after), sum(r["files"] for r in plan), files_after)
 
 
 def read_compacted(spark: SparkSession, table_path: str, compacted_path: str) -> DataFrame:
-    """The table as readers see it after compaction: the compacted files,
-    and every original file that the compaction did not take as input."""
-    original = read_history(spark, table_path)
-    manifest = f"{compacted_path}/{MOVED_FILES}"
-    if not folder_exists(spark, manifest):
-        return original
-    moved = spark.read.parquet(manifest).withColumnRenamed("file_path", "_file")
-    kept = (
-        original.withColumn("_file", F.col("_metadata.file_path"))
-        .join(moved, "_file", "left_anti")
-        .select(*schemas.WATCH_COLUMNS)
-    )
-    return kept.unionByName(read_history(spark, compacted_path))
+    """The table's rows as readers see them after compaction."""
+    return live_rows(spark, table_path, compacted_path).select(*schemas.WATCH_COLUMNS)

@@ -27,6 +27,7 @@ from tidetable.schemas import DOCUMENT_COLUMNS, VIDEO_DOCUMENT
 from tidetable.sinks.feed import index_feed, write_feed, read_feed
 from tidetable.sinks.tables import append_rejects, read_rejects
 from tidetable.sources import tables as src
+from tidetable.sources.topics import by_record
 
 # Outcome codes of a routed record: the two actions, then the skip reasons.
 _OUTCOMES = ["upsert", "delete", *VIDEO_REASONS]
@@ -46,7 +47,7 @@ def routed_records(records: DataFrame, clock) -> DataFrame:
     the grouping keys (such as the NULL checks a join infers) just above
     the decode.
     """
-    classified = classify_video(records, clock)
+    classified = classify_video(by_record(records), clock)
     outcome = F.when(F.col("action") == "skip", F.col("reason")).otherwise(F.col("action"))
     code = F.array_position(F.array(*[F.lit(o) for o in _OUTCOMES]), outcome)
     slim = classified.select(
@@ -58,8 +59,6 @@ def routed_records(records: DataFrame, clock) -> DataFrame:
         F.when(F.col("action") == "skip", F.col("value")).alias("value"),
         fence(code).alias("_code"),
     )
-    # Copies are rare: shuffle on the record key, no map-side partial.
-    slim = slim.repartition("partition", "offset")
     keys = [c for c in slim.columns if c != "_code"]
     deduped = slim.groupBy(*keys).agg(F.max("_code").alias("_code"))
     name = F.element_at(F.array(*[F.lit(o) for o in _OUTCOMES]), F.col("_code").cast("int"))
@@ -228,3 +227,14 @@ def video_library_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("size_bytes"),
     )
 
+
+def video_duration_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live library size per ten minutes of duration after the change log is
+    applied, to size storage tiers."""
+    docs = synced_documents(src.video_documents(spark, tables_dir), _routed(spark, tables_dir))
+    start = F.col("duration_seconds") - F.pmod("duration_seconds", F.lit(600))
+    return docs.groupBy(start.alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"),
+        F.count_if(F.col("size_bytes").isNull()).alias("unsized"),
+    )

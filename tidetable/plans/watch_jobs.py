@@ -17,6 +17,7 @@ from tidetable.plans.ingest import ingest_watch, validated_records
 from tidetable.runtime import apply_job_settings, processing_clock, run_folder
 from tidetable.sinks.tables import create_history_table, read_history, read_rejects
 from tidetable.sources import tables as src
+from tidetable.sources.topics import by_record
 
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -245,4 +246,4 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     both = src.watch_messages(spark, tables_dir).unionByName(src.video_messages(spark, tables_dir))
-    return envelope_of(both).distinct()
+    return envelope_of(by_record(both, "topic")).distinct()

@@ -48,3 +48,16 @@ def stream_kafka(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def by_record(records: DataFrame, *more_keys: str) -> DataFrame:
+    """Records dealt out by their key (partition and offset), before they are
+    decoded.
+
+    That spreads the decoding evenly, whatever the sizes of the landed files,
+    and brings copies of a record together, so that removing them needs no
+    shuffle after it. The session's number of shuffle partitions is kept as
+    it is, since decoding costs more than its bytes suggest.
+    """
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(parts, *more_keys, "partition", "offset")
