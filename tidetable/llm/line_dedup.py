@@ -72,7 +72,8 @@ class LineRuns:
     def common(self) -> DataFrame:
         """The keys (``key``) found in at least ``min_documents`` documents."""
         totals = self._all().groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
-        return totals.where(F.col("n_docs") >= self.min_documents).select("key")
+        # Written out, so that a join with them is free to split a very common key.
+        return materialize(totals.where(F.col("n_docs") >= self.min_documents).select("key"), "common-lines")
 
 
 def drop_common_lines(
