@@ -27,8 +27,8 @@ from tidetable.llm.support import DOCUMENT_COLUMNS, read_table, whole_text, with
 # The split pattern that the rank files are made for.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Encoded pre-tokens that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+# Encoded pre-tokens that a worker remembers, in each of two generations.
+REMEMBERED = 350_000
 # Letter that stands for byte 0; byte b is the letter b places further on.
 FIRST_LETTER = 0x100
 
@@ -51,8 +51,11 @@ def _block(field: int, content: bytes) -> bytes:
     return _varint(field << 3 | 2) + _varint(len(content)) + content
 
 
+_LETTERS = [chr(FIRST_LETTER + b) for b in range(256)]
+
+
 def _letters(entry: bytes) -> str:
-    return "".join(chr(FIRST_LETTER + b) for b in entry)
+    return "".join(map(_LETTERS.__getitem__, entry))
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -82,16 +85,19 @@ def sentencepiece_model(entries: list[bytes]) -> bytes:
 
 
 class _Remembered(dict):
-    """Ids by pre-token, encoded on first use."""
+    """Ids by pre-token, encoded on first use. When full, the entries become
+    the older generation, from which those still in use return."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, token: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = self[token] = self.encode(token)
+        ids = self[token] = self.older.get(token) or self.encode(token)
         return ids
 
 
@@ -103,11 +109,12 @@ class Codec:
 
         self.entries = entries
         whole = {e: (rank,) for rank, e in enumerate(entries)}
+        numbers = list(range(len(entries)))  # shared by all remembered ids
         pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(entries))
 
         def encode(token: str) -> tuple[int, ...]:
             raw = token.encode()
-            return whole.get(raw) or tuple(pieces.encode(_letters(raw)))
+            return whole.get(raw) or tuple(map(numbers.__getitem__, pieces.encode(_letters(raw))))
 
         self.ids = _Remembered(encode)
         self.split = regex.compile(PRE_TOKENS).findall
