@@ -156,7 +156,8 @@ def encode_column(text: Column, rank_file: str) -> Column:
         ids = np.concatenate(parts) if parts else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    return encode(text)
+    # Several columns use the ids: the plan must not encode again for each.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, rank_file: str) -> Column:
@@ -165,10 +166,10 @@ def decode_column(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(packed)
-        return pa.array(
-            [None if x.values is None else codec.decode(x.values.to_pylist()) for x in lists], pa.binary()
-        )
+        codec, ids = _codec(packed), np.asarray(lists.flatten())
+        ends = np.cumsum([len(x) if x.is_valid else 0 for x in lists], dtype=np.int64).tolist()
+        parts = zip([0, *ends], ends, lists.is_valid().to_pylist())
+        return pa.array([codec.decode(ids[a:b].tolist()) if there else None for a, b, there in parts], pa.binary())
 
     return decode(ids)
 
