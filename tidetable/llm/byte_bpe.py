@@ -13,8 +13,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tidetable.llm.support import DOCUMENT_COLUMNS, read_table, whole_text, with
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded pre-tokens that a worker remembers, in each of two generations.
-REMEMBERED = 350_000
+REMEMBERED = 120_000
 # Letter that stands for byte 0; byte b is the letter b places further on.
 FIRST_LETTER = 0x100
 
@@ -85,15 +85,15 @@ def sentencepiece_model(entries: list[bytes]) -> bytes:
 
 
 class _Remembered(dict):
-    """Ids by pre-token, encoded on first use. When full, the entries become
+    """Ids by pre-token, as packed integers, encoded on first use. When full, the entries become
     the older generation, from which those still in use return."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, token: str) -> tuple[int, ...]:
+    def __missing__(self, token: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -101,34 +101,35 @@ class _Remembered(dict):
         return ids
 
 
-class Codec:
-    """Encodes and decodes whole texts with one vocabulary."""
+class Encoder:
+    """Encodes whole texts with one vocabulary."""
 
     def __init__(self, entries: list[bytes]):
         import sentencepiece
 
-        self.entries = entries
-        whole = {e: (rank,) for rank, e in enumerate(entries)}
-        numbers = list(range(len(entries)))  # shared by all remembered ids
+        whole = {e: array("i", [rank]).tobytes() for rank, e in enumerate(entries)}
         pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(entries))
 
-        def encode(token: str) -> tuple[int, ...]:
+        def encode(token: str) -> bytes:
             raw = token.encode()
-            return whole.get(raw) or tuple(map(numbers.__getitem__, pieces.encode(_letters(raw))))
+            return whole.get(raw) or array("i", pieces.encode(_letters(raw))).tobytes()
 
         self.ids = _Remembered(encode)
         self.split = regex.compile(PRE_TOKENS).findall
 
-    def encode(self, text: str):
-        return chain.from_iterable(map(self.ids.__getitem__, self.split(text)))
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, four bytes each."""
+        return b"".join(map(self.ids.__getitem__, self.split(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.entries.__getitem__, ids))
+
+@lru_cache(maxsize=2)
+def _entries(packed: bytes) -> list[bytes]:
+    return [base64.b64decode(e) for e in packed.split()]
 
 
 @lru_cache(maxsize=2)
-def _codec(packed: bytes) -> Codec:
-    return Codec([base64.b64decode(e) for e in packed.split()])
+def _encoder(packed: bytes) -> Encoder:
+    return Encoder(_entries(packed))
 
 
 def _packed(rank_file: str) -> bytes:
@@ -147,14 +148,11 @@ def encode_column(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, offsets, parts, total = _codec(packed), [0], [], 0
-        for t in texts.to_pylist():
-            if t:
-                parts.append(np.fromiter(codec.encode(t), np.int32))
-                total += len(parts[-1])
-            offsets.append(total)
-        ids = np.concatenate(parts) if parts else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        encoder, offsets, ids = _encoder(packed), [0], bytearray()
+        for t in texts:
+            ids += encoder.encode(t.as_py() or "")
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     # Several columns use the ids: the plan must not encode again for each.
     return encode.asNondeterministic()(text)
@@ -166,10 +164,9 @@ def decode_column(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        codec, ids = _codec(packed), np.asarray(lists.flatten())
-        ends = np.cumsum([len(x) if x.is_valid else 0 for x in lists], dtype=np.int64).tolist()
-        parts = zip([0, *ends], ends, lists.is_valid().to_pylist())
-        return pa.array([codec.decode(ids[a:b].tolist()) if there else None for a, b, there in parts], pa.binary())
+        entry = _entries(packed).__getitem__
+        texts = (b"".join(map(entry, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists)
+        return pa.array(texts, pa.binary())
 
     return decode(ids)
 
