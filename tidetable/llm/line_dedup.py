@@ -10,6 +10,8 @@ number stays logarithmic in the number of batches.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +92,11 @@ def drop_common_lines(
 
     @F.arrow_udf("array<bigint>")
     def keys_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(line_keys(t)) - {0}) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        keys, ends = array("q"), [0]
+        for text in texts:
+            keys.extend(set(line_keys(text.as_py())) - {0})
+            ends.append(len(keys))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(keys, np.int64)))
 
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     keys = docs.select("doc_id", keys_of(whole_text()).alias("keys"), batch.alias("batch"))
@@ -103,17 +109,25 @@ def drop_common_lines(
 
     @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
     def rewrite(texts: pa.Array, common: pa.Array) -> pa.Array:
-        rows = []
-        for text, gone in zip(texts.to_pylist(), common.to_pylist()):
-            n_lines, dropped = text.count("\n") + 1, 0
-            if gone:
-                gone = set(gone)
+        # The batch's texts are written to one buffer, so that they exist once.
+        left, ends, n_lines, n_dropped = bytearray(), [0], [], []
+        for text, gone in zip(texts, common):
+            text, dropped = text.as_py(), 0
+            n_lines.append(text.count("\n") + 1)
+            if gone.is_valid:
+                gone = set(gone.as_py())
                 kept = [line for line, key in zip(text.split("\n"), line_keys(text)) if key not in gone]
-                text, dropped = "\n".join(kept), n_lines - len(kept)
-            rows.append((text, n_lines, dropped))
-        text, n_lines, dropped = zip(*rows) if rows else ((), (), ())
+                text, dropped = "\n".join(kept), n_lines[-1] - len(kept)
+            left += text.encode()
+            ends.append(len(left))
+            n_dropped.append(dropped)
+        offsets = pa.py_buffer(np.array(ends, np.int32))
         return pa.StructArray.from_arrays(
-            [pa.array(text, pa.string()), pa.array(n_lines, pa.int64()), pa.array(dropped, pa.int64())],
+            [
+                pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(left)),
+                pa.array(n_lines, pa.int64()),
+                pa.array(n_dropped, pa.int64()),
+            ],
             ["text", "n_lines", "n_dropped"],
         )
 
