@@ -6,8 +6,8 @@ accepted change of each video in that batch with its broker position
 (deletes included, as tombstones). The current state is the latest change
 per video across base and log, so it does not depend on how the input was
 split into batches, and a replayed or late batch can never undo a later
-change or bring back a deleted video. :func:`compact_changelog` folds the
-log into a new base.
+change or bring back a deleted video. :func:`fold_changelog` reduces
+the log to the last change per video.
 
 Every output gets a batch in one commit, so a replayed batch adds nothing.
 """
