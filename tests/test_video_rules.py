@@ -162,3 +162,29 @@ def test_feed_round_trip(spark, tmp_path):
     text = "".join(p.read_text() for p in (tmp_path / "feed").glob("*.json"))
     assert '"description":null' in text and '"action":"delete"' in text
     assert_same(spark_rows(read_feed(spark, str(tmp_path / "feed"))), spark_rows(feed), "feed")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_applied_changes_match_plain_rules(spark, scale):
+    from collections import Counter
+
+    from compare import _norm
+    from tidetable.plans import video_jobs
+
+    d = data_dir(scale)
+    records = {(r["partition"], r["offset"]): r for r in pq.read_table(f"{d}/video_messages.parquet").to_pylist()}
+    base = pq.read_table(f"{d}/video_documents.parquet").to_pylist()
+
+    def having(action):
+        return {k: r for k, r in records.items() if brute_video(r["value"], CLOCK)[0] == action}
+
+    for job, changes in ((video_jobs.video_upsert_apply, having("upsert")), (video_jobs.video_delete_apply, having("delete"))):
+        expected = Counter(tuple(_norm(doc[c]) for c in DOCUMENT_COLUMNS) for doc in _python_fold(changes, base, CLOCK).values())
+        assert_same(spark_rows(job(spark, d), DOCUMENT_COLUMNS), expected, job.__name__)
+
+    totals = {}
+    for doc in _python_fold(records, base, CLOCK).values():
+        t = totals.setdefault(doc["upload_status"], [0, 0, 0, 0])
+        for i, n in enumerate((1, doc["description"] == "", doc["duration_seconds"] or 0, doc["size_bytes"] or 0)):
+            t[i] += n
+    assert {r[0]: list(r[1:]) for r in video_jobs.video_library_totals(spark, d).collect()} == totals

@@ -4,7 +4,7 @@ test tables against the plain-Python statement of the rules."""
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tidetable.operators.watch import classify_watch
+from tidetable.plans import watch_jobs
 from tidetable.plans.ingest import validated_records
 from tidetable.schemas import TOPIC_RECORD
 
@@ -203,3 +204,19 @@ def test_accepted_plus_rejected_is_every_distinct_record(spark):
     distinct = {(r["partition"], r["offset"]) for r in records}
     assert sum(r["records"] for r in audit) == len(distinct)
     assert all(r["accepted"] + r["rejected"] == r["records"] for r in audit)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_arrivals_match_plain_rules(spark, scale):
+    tables = data_dir(scale)
+    records = {(r["partition"], r["offset"]): r for r in pq.read_table(f"{tables}/watch_messages.parquet").to_pylist()}
+    lags = {}
+    for r in records.values():
+        outcome, row = brute_watch(r["value"], CLOCK)
+        if outcome == "accepted" and not row["from_clock"]:
+            lags.setdefault(row["event_day"], []).append(r["timestamp"].replace(tzinfo=None) - row["event_ts"])
+    expected = {
+        day: (len(x), sum(lag > timedelta(hours=1) for lag in x), sum(lag > timedelta(days=1) for lag in x), max(x) // timedelta(seconds=1))
+        for day, x in lags.items()
+    }
+    assert {r[0]: tuple(r[1:]) for r in watch_jobs.watch_late_arrivals(spark, tables).collect()} == expected
