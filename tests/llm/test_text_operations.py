@@ -131,6 +131,19 @@ def test_repeated_passages_go(docs, nothing, texts):
     assert passage_dedup.drop_repeated_passages(nothing).count() == 0
 
 
+def test_passages_with_many_surroundings_share_no_shard(docs, monkeypatch):
+    expected = sorted(map(str, passage_dedup.drop_repeated_passages(docs).collect()))
+    search = passage_dedup._search_shard
+
+    def few_of_a_hash(rows, window):
+        assert max(Counter(rows["key"].to_pylist()).values()) <= 2
+        return search(rows, window)
+
+    monkeypatch.setattr(passage_dedup, "SHARD_PIECES", 8)
+    monkeypatch.setattr(passage_dedup, "_search_shard", few_of_a_hash)
+    assert sorted(map(str, passage_dedup.drop_repeated_passages(docs).collect())) == expected
+
+
 def test_sources_come_near_their_targets(docs, nothing, texts):
     sizes = source_mix.word_counts(docs)
     mixed = [source_mix.mix_sources(sizes, source_mix.source_targets(sizes)).collect() for _ in range(2)]

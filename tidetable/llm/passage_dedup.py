@@ -8,11 +8,16 @@ Hashes that occur in one document only cannot lead to a repetition, and
 their pieces are never made. Equal pieces are indexed once. Each shard
 builds a compressed index of its pieces and searches all of them backwards,
 which tells for every window the first document that holds it.
+
+A passage that many documents share gives its hash to a piece of each of
+them, with the words around it. Where that makes too many pieces for one
+shard, their windows are dealt out one by one, by digests of all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from math import ceil
 
 import numpy as np
@@ -25,7 +30,8 @@ from tidetable.llm.support import materialize, read_table, whole_text
 
 WINDOW_WORDS = 50
 GROUP_WORDS = 8
-# Windows in one piece at most, and pieces in a shard on average.
+# Windows in one piece at most, and pieces in a shard on average. One hash may
+# bring a quarter of them.
 PIECE_WINDOWS = 64
 SHARD_PIECES = 8_000
 _BASE = 0x9E3779B97F4A7C15
@@ -138,6 +144,27 @@ def _search_shard(rows: pa.Table, window: int) -> pa.Table:
     })
 
 
+def _search_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """What :func:`_search_shard` finds, for pieces of any number under one
+    hash: each window that several documents hold is a run of its own."""
+
+    @F.arrow_udf("array<binary>")
+    def digests(pieces: pa.Array) -> pa.Array:
+        found = []
+        for words in pieces.to_pylist():
+            ends = np.flatnonzero(np.frombuffer(words + b" ", np.uint8) == 32)
+            starts = np.r_[0, ends[:-1] + 1]
+            spans = zip(starts[: len(ends) - window + 1].tolist(), ends[window - 1 :].tolist())
+            found.append([blake2b(words[a:b], digest_size=16).digest() for a, b in spans])
+        return pa.array(found, pa.list_(pa.binary()))
+
+    windows = pieces.select("key", "piece", "first_doc", "last_doc", F.posexplode(digests("words")).alias("a", "digest"))
+    first = windows.groupBy("digest").agg(F.min("first_doc").alias("held_by"), F.max("last_doc").alias("high"))
+    # Read back, it is a plain side of the join, which can then split the most common windows over tasks.
+    first = materialize(first.where("held_by < high").drop("high"), "windows")
+    return windows.join(first, "digest").select("key", "piece", "held_by", "a", (F.col("a") + window).alias("b"))
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """doc_id, text without repeated passages, n_words (before) and
     n_removed, one row for each row of ``docs``.
@@ -153,11 +180,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     keys = _shared_keys(named, window)
     pieces = _cut(named.join(keys, ["doc_id", "part"]), window).withColumn("piece", F.xxhash64("words"))
     pieces = materialize(pieces, "passages")
-    distinct = materialize(pieces.groupBy("key", "piece", "words").agg(F.min("doc_id").alias("first_doc")), "pieces")
+    distinct = materialize(pieces.groupBy("key", "piece", "words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")), "pieces")
     shards = max(1, ceil(distinct.count() / SHARD_PIECES))
-    held = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInArrow(
+    # At most four hashes for each shard.
+    crowded = F.broadcast(distinct.groupBy("key").count().where(F.col("count") > SHARD_PIECES // 4).select("key"))
+    held = distinct.join(crowded, "key", "left_anti").groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInArrow(
         lambda rows: _search_shard(rows, window), "key bigint, piece bigint, held_by bigint, a int, b int"
     )
+    held = held.unionByName(_search_windows(distinct.join(crowded, "key", "left_semi"), window))
     found = pieces.select("doc_id", "part", "at", "key", "piece").join(held, ["key", "piece"]).where("held_by < doc_id")
     spans = found.groupBy("doc_id", "part").agg(
         F.collect_list(F.struct((F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))).alias("spans")
