@@ -227,6 +227,26 @@ def test_nearest_vectors_are_exact(spark):
     assert top_k.nearest(vectors.limit(0), table["vec_id"] % 20 == 0).count() == 0
 
 
+@pytest.mark.parametrize("every", [20, 1000])
+def test_repeated_vectors_count_once(spark, every):
+    draw = np.random.default_rng(6)
+    v = draw.integers(-50, 50, (200, 6))
+    v[0] = 90
+    rows = [*enumerate(v.tolist()), *[(0, v[0].tolist())] * 12, *[(7, v[7].tolist())] * 3, (20, v[5].tolist()), (9, v[0].tolist())]
+    table = spark.createDataFrame(rows, "vec_id bigint, v array<bigint>")
+    found = top_k.nearest(table, table["vec_id"] % every == 0, k=7).collect()
+    expected = set()
+    for q in range(0, len(v), every):
+        scores: dict = {}
+        for a in (x for i, x in rows if i == q):
+            for i, b in rows:
+                if i != q:
+                    scores[i] = max(scores.get(i, -np.inf), int(np.dot(a, b)))
+        best = sorted((-s, i) for i, s in scores.items())[:7]
+        expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
 def test_quotations_make_conversations(spark):
     mail = [
         (1, "Shall we meet?\nOn Monday?"), (2, "Shall we meet?\nOn Monday?"), (3, "Fine.\n\n> shall we  meet?\n> On Monday?"),

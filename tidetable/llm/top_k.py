@@ -57,7 +57,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
     says which rows are queries. Scores are inner products; ties go to the
     smaller vec_id, and rows with the query's own vec_id are no partners.
     Null vectors, and those whose length is not the commonest one, take no
-    part. Fewer than ``k`` partners are all returned.
+    part. Fewer than ``k`` partners are all returned. Rows with the same
+    vec_id are one query and one partner, and their best score counts.
     """
     vectors = materialize(vectors.where("v is not null and vec_id is not null").select("vec_id", "v", queries.alias("asks")), "vectors")
     squares = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
@@ -77,10 +78,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
 
     nearest_pivot = F.array_position("d", F.array_min("d")).cast("int") - 1
     data = vectors.select("vec_id", "v", to_pivots("v", F.lit(False)).alias("d"))
-    asks = vectors.where("asks").select("vec_id", "v", to_pivots("v", F.lit(True)).alias("d"))
+    asks = vectors.where("asks").select("vec_id", "v").distinct().select("vec_id", "v", to_pivots("v", F.lit(True)).alias("d"))
     asks = asks.select("vec_id", "v", nearest_pivot.alias("cell"), F.array_min("d").alias("off"))
 
-    # Summaries: how far a cell's queries lie from its pivot, and the k + 1 data rows closest to the pivot.
+    # Summaries: how far a cell's queries lie from its pivot, and the k + 1 vec_ids closest to the pivot.
     reach = {r["cell"]: (r["far"], r["n"]) for r in asks.groupBy("cell").agg(F.max("off").alias("far"), F.count("*").alias("n")).collect()}
     closest = _closest(data, len(pivots), k + 1)
     limits = [reach[i][0] * 2 + closest[i] + SLACK if i in reach else -1.0 for i in range(len(pivots))]
@@ -101,11 +102,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
         asking = np.asarray(rows["asks"].combine_chunks())
         ids, v = np.asarray(rows["vec_id"]), _matrix(rows["v"].combine_chunks(), width)
         order = np.flatnonzero(~asking)[np.argsort(ids[~asking], kind="stable")]
-        data_ids, data_v, out = ids[order], v[order].T.copy(), []
+        data_v, out = v[order].T.copy(), []
+        data_ids, first = np.unique(ids[order], return_index=True)
         at = np.flatnonzero(asking)
         for start in range(0, len(at), 64):
             some = at[start : start + 64]
-            for query, scores in zip(ids[some].tolist(), v[some] @ data_v):
+            products = v[some] @ data_v
+            if len(first) < len(order):
+                products = np.maximum.reduceat(products, first, axis=1)
+            for query, scores in zip(ids[some].tolist(), products):
                 scores[data_ids == query] = -np.inf
                 least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
                 found = np.flatnonzero((scores >= least) & (scores > -np.inf))
@@ -115,25 +120,40 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     found = asks.unionByName(data).groupBy("cell", "block", "part").applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _closest(data: DataFrame, pivots: int, count: int) -> list[float]:
-    """For each pivot, the distance of the data row that is ``count``-th
-    closest to it; infinite if there are fewer rows."""
+    """For each pivot, the distance of the vec_id that is ``count``-th
+    closest to it; infinite if there are fewer."""
 
     def smallest(batches):
-        best = np.full((pivots, count), np.inf)
+        best, of = np.full((pivots, count), np.inf), np.zeros((pivots, count), np.int64)
         for batch in batches:
-            d = np.asarray(batch["d"].flatten()).reshape(-1, pivots).T
-            best = np.partition(np.c_[best, d], count - 1, axis=1)[:, :count]
-        for i, row in enumerate(best.tolist()):
-            yield pa.RecordBatch.from_pydict({"pivot": pa.array([i] * count, pa.int32()), "d": row})
-
-    found = data.select("d").mapInArrow(smallest, "pivot int, d double")
+            if not batch.num_rows:
+                continue
+            ids = np.asarray(batch["vec_id"])
+            order = np.argsort(ids, kind="stable")
+            ids, first = np.unique(ids[order], return_index=True)
+            d = np.minimum.reduceat(np.asarray(batch["d"].flatten()).reshape(-1, pivots)[order], first).T
+            near = np.argpartition(d, count - 1, axis=1)[:, :count] if len(ids) > count else np.tile(np.arange(len(ids)), (pivots, 1))
+            best, of = np.c_[best, np.take_along_axis(d, near, 1)], np.c_[of, ids[near]]
+            order = np.argsort(best, axis=1)
+            best, of = np.take_along_axis(best, order, 1), np.take_along_axis(of, order, 1)
+            # An id that an earlier batch brought as well counts where it is closer.
+            best[np.tril(of[:, :, None] == of[:, None, :], -1).any(axis=2)] = np.inf
+            order = np.argsort(best, axis=1)[:, :count]
+            best, of = np.take_along_axis(best, order, 1), np.take_along_axis(of, order, 1)
+        pivot, place = np.nonzero(best < np.inf)
+        yield pa.RecordBatch.from_pydict({"pivot": pivot.astype(np.int32), "vec_id": of[pivot, place], "d": best[pivot, place]})
+
+    found = data.select("vec_id", "d").mapInArrow(smallest, "pivot int, vec_id bigint, d double")
+    found = found.groupBy("pivot", "vec_id").agg(F.min("d").alias("d"))
     ranked = found.withColumn("place", F.row_number().over(Window.partitionBy("pivot").orderBy("d")))
-    return [r["d"] for r in ranked.where(F.col("place") == count).orderBy("pivot").collect()] or [float("inf")] * pivots
+    limits = {r["pivot"]: r["d"] for r in ranked.where(F.col("place") == count).collect()}
+    return [limits.get(i, float("inf")) for i in range(pivots)]
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
