@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from compare import assert_same, spark_rows
+from pyspark.sql.functions import spark_partition_id
 
 from tidetable.operators.video import classify_video
 from tidetable.operators.watch import classify_watch
@@ -56,6 +57,23 @@ def test_offsets_are_kept_as_ranges(spark):
     assert sorted(map(tuple, merged.collect())) == [(0, 0, 10), (0, 12, 13), (1, 2, 4), (2, 0, 1)]
 
 
+def test_offsets_of_one_partition_are_spread_over_tasks(spark):
+    known = spark.createDataFrame([(0, 150_000, 1_000_001)], RANGES)
+    offsets = [*range(0, 4_000_000, 50_000), 199_999, 1_000_001]
+    batch = spark.createDataFrame([(0, i) for i in offsets], "partition int, offset bigint")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        taken, merged = split_taken(batch, known)
+        assert sorted(r["offset"] for r in taken.collect()) == sorted(i for i in offsets if 150_000 <= i <= 1_000_000)
+        found = merged.withColumn("task", spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len({r["task"] for r in found}) > 1
+    assert sum(r["end"] - r["start"] for r in found) == 850_001 + sum(not 150_000 <= i <= 1_000_000 for i in offsets)
+    assert split_taken(batch, merged)[0].count() == len(offsets)
+
+
 def test_no_rejects_gives_an_empty_quarantine(spark, tmp_path):
     assert read_rejects(spark, str(tmp_path / "missing")).count() == 0
 

@@ -1,32 +1,50 @@
 """The offsets a stream has taken, as merged ranges per topic partition.
 
 A landing folder can hold a record twice, in files that arrive far apart.
-What was taken is kept as ranges without gaps between them, so the state
-grows with the gaps of the topic and not with its records, and nothing ever
-has to be forgotten.
+What was taken is kept as ranges, so the state grows with the gaps of the
+topic and hardly with its records, and nothing ever has to be forgotten.
+
+Ranges end at the borders of fixed blocks of offsets. Each block is then
+sorted on its own, and a large batch of one topic partition is spread over
+tasks.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetable.sinks.commits import _fs_path
 from tidetable.sinks.tables import folder_exists
 
 RANGES = "partition int, start bigint, end bigint"
+BLOCK_OFFSETS = 200_000
+
+
+def _block(offset: Column) -> Column:
+    return F.floor(offset / BLOCK_OFFSETS)
+
+
+def _within_blocks(ranges: DataFrame) -> DataFrame:
+    """``ranges`` cut at the borders of blocks, with their ``block``."""
+    blocks = F.sequence(_block(F.col("start")), _block(F.col("end") - 1))
+    cut = ranges.select("partition", "start", "end", F.explode(blocks).alias("block"))
+    first = F.col("block") * BLOCK_OFFSETS
+    return cut.select(
+        "partition", "block", F.greatest("start", first).alias("start"), F.least("end", first + BLOCK_OFFSETS).alias("end")
+    )
 
 
 def split_taken(batch: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The offsets of ``batch`` that ``ranges`` hold already (partition,
-    offset), and the ranges with the whole batch added. ``end`` is the first
-    offset that a range does not hold."""
+    offset), and the ranges with the whole batch added, none of them over the
+    border of a block. ``end`` is the first offset that a range does not hold."""
     keys = batch.select("partition", F.col("offset").alias("start")).distinct()
-    keys = keys.select("partition", "start", (F.col("start") + 1).alias("end"), F.lit(False).alias("known"))
-    rows = ranges.select("partition", "start", "end", F.lit(True).alias("known")).unionByName(keys)
-    order = Window.partitionBy("partition").orderBy("start", F.desc("known"))
+    keys = keys.select("partition", _block(F.col("start")).alias("block"), "start", (F.col("start") + 1).alias("end"), F.lit(False).alias("known"))
+    rows = _within_blocks(ranges).withColumn("known", F.lit(True)).unionByName(keys)
+    order = Window.partitionBy("partition", "block").orderBy("start", F.desc("known"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         "*",
@@ -34,7 +52,7 @@ def split_taken(batch: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFra
         F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int").alias("opens"),
     ).withColumn("run", F.sum("opens").over(order))
     taken = rows.where(~F.col("known") & F.col("held")).select("partition", F.col("start").alias("offset"))
-    merged = rows.groupBy("partition", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = rows.groupBy("partition", "block", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return taken, merged.select("partition", "start", "end")
 
 
