@@ -25,7 +25,7 @@ def records(spark, bodies):
     return spark.createDataFrame(rows, TOPIC_RECORD)
 
 
-@pytest.mark.parametrize("dies_in", ["write", "commit", "move"])
+@pytest.mark.parametrize("dies_in", ["write", "rename"])
 def test_a_batch_is_added_once_wherever_the_job_dies(spark, tmp_path, monkeypatch, dies_in):
     table, batch = str(tmp_path / "table"), ("test", 7)
     rows = spark.range(40).repartition(4)
@@ -39,14 +39,13 @@ def test_a_batch_is_added_once_wherever_the_job_dies(spark, tmp_path, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        if dies_in == "commit":
-            patched.setattr(commits, "commit_attempt", die)
-        if dies_in == "move":
-            patched.setattr(commits, "publish", die)
+        if dies_in == "rename":
+            patched.setattr(commits, "move_into_place", die)
         commits.write_once(spark, table, write, batch)
+    assert spark.read.schema("id bigint").parquet(table).count() == 0  # nothing of the batch is visible
     for _ in range(2):
         commits.write_once(spark, table, rows.write.parquet, batch)
-        assert_same(spark_rows(spark.read.parquet(table)), spark_rows(rows))
+        assert_same(spark_rows(spark.read.parquet(table), ["id"]), spark_rows(rows))
 
 
 def test_offsets_are_kept_as_ranges(spark):

@@ -148,3 +148,19 @@ def test_watch_batches_replayed_are_no_ops(spark):
     assert_same(spark_rows(read_history(spark, history), WATCH_COLUMNS),
                 spark_rows(read_history(spark, whole), WATCH_COLUMNS), "history")
     assert_same(spark_rows(read_rejects(spark, f"{work}/q")), spark_rows(read_rejects(spark, f"{work}/wq")), "quarantine")
+
+
+def test_streams_with_their_own_progress_share_a_table(spark, tmp_path):
+    """Each of two consumer groups adds every record, and none twice."""
+    table, history, quarantine = f"{data_dir('sf0.001')}/watch_messages.parquet", str(tmp_path / "h"), str(tmp_path / "q")
+    landing = str(tmp_path / "landing")
+    _land(spark, table, landing)
+    create_history_table(spark, history)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    for group in ("one", "two", "two"):
+        _drain(start_watch_ingest(spark, reader.parquet(landing), history, quarantine, str(tmp_path / group), CLOCK))
+        _forget_last_commit(str(tmp_path / group))
+    alone = create_history_table(spark, str(tmp_path / "alone"))
+    ingest_watch(spark, spark.read.schema(TOPIC_RECORD).parquet(table), alone, str(tmp_path / "aq"), CLOCK)
+    once = spark_rows(read_history(spark, alone))
+    assert_same(spark_rows(read_history(spark, history)), once + once)

@@ -7,7 +7,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from compare import assert_same, spark_rows
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tidetable.plans import history_jobs
 from tidetable.plans.ingest import ingest_watch
-from tidetable.plans.upkeep import compact_history, live_files, provision_tables, read_compacted
-from tidetable.schemas import TOPIC_RECORD, WATCH_COLUMNS
-from tidetable.sinks.tables import append_history, create_history_table, read_history
+from tidetable.plans import upkeep
+from tidetable.plans.upkeep import compact_history, provision_tables, repair_history
+from tidetable.schemas import TOPIC_RECORD, WATCH_COLUMNS, WATCH_ROW
+from tidetable.sinks.tables import append_history, create_history_table, history_files, read_history
 
 CLOCK = "2026-12-01T00:00:00Z"
 
@@ -53,7 +54,7 @@ def test_append_keeps_existing_rows_and_partitions_by_event_day(spark):
     ingest_watch(spark, spark.read.schema(TOPIC_RECORD).parquet(f"{d}/watch_messages.parquet"), fresh, f"{work}/q2", CLOCK)
     expected = spark_rows(old, WATCH_COLUMNS) + spark_rows(read_history(spark, fresh), WATCH_COLUMNS)
     assert_same(spark_rows(table, WATCH_COLUMNS), expected, "old rows and new ones")
-    for f in glob.glob(f"{history}/event_day=*/*.parquet"):
+    for f in glob.glob(f"{history}/*/event_day=*/*.parquet"):
         assert ".zstd." in os.path.basename(f)
 
 
@@ -71,20 +72,63 @@ def test_compaction_keeps_rows_and_merges_files(spark):
     work = tempfile.mkdtemp()
     rows = spark.read.parquet(f"{d}/watch_history.parquet").select(*WATCH_COLUMNS)
     work += "/with space"
+    table = f"{work}/t"
     rows.withColumn("_p", (F.rand(1) * 4).cast("int")).repartition(64, "event_day", "_p").drop("_p") \
-        .write.partitionBy("event_day").parquet(f"{work}/t")
-    before = live_files(spark, f"{work}/t").count()
-    result = compact_history(spark, f"{work}/t", f"{work}/c")
-    assert result.days and result.files_after < before
-    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), spark_rows(rows), "rows")
-    assert compact_history(spark, f"{work}/t", f"{work}/c").days == []  # nothing new, nothing to do
+        .write.partitionBy("event_day").parquet(f"{table}/commit=first")
+    before = history_files(spark, table).count()
+    result = compact_history(spark, table)
+    assert result.days and history_files(spark, table).count() < before
+    assert_same(spark_rows(read_history(spark, table)), spark_rows(rows), "rows")
+    assert compact_history(spark, table).days == []  # nothing new, nothing to do
     # Rows appended to a compacted day stay visible, and only that day is taken again.
     late = rows.where(F.col("event_day") == result.days[0]).limit(5)
-    late.write.mode("append").partitionBy("event_day").parquet(f"{work}/t")
+    append_history(spark, late, table)
     both = spark_rows(rows.unionByName(late))
-    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), both, "rows with late appends")
-    assert compact_history(spark, f"{work}/t", f"{work}/c").days == [result.days[0]]
-    assert_same(spark_rows(read_compacted(spark, f"{work}/t", f"{work}/c")), both, "rows after the second run")
+    assert_same(spark_rows(read_history(spark, table)), both, "rows with late appends")
+    assert compact_history(spark, table).days == [result.days[0]]
+    assert_same(spark_rows(read_history(spark, table)), both, "rows after the second run")
+    plan = read_history(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan  # replaced files are not read at all
+
+
+def test_large_files_and_rows_appended_meanwhile_stay(spark, tmp_path, monkeypatch):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/watch_history.parquet").select(*WATCH_COLUMNS)
+    table = create_history_table(spark, str(tmp_path / "t"))
+    for _ in range(2):
+        append_history(spark, rows, table)
+    assert compact_history(spark, table, target_bytes=1).days == []
+
+    def check_late(*found):
+        append_history(spark, rows, table)  # ingestion goes on during the run
+        return same(*found)
+
+    same = upkeep._same_rows
+    monkeypatch.setattr(upkeep, "_same_rows", check_late)
+    assert compact_history(spark, table).days
+    assert_same(spark_rows(read_history(spark, table)), spark_rows(rows.union(rows).union(rows)))
+    monkeypatch.setattr(upkeep, "_same_rows", lambda *_: False)
+    with pytest.raises(RuntimeError):
+        compact_history(spark, table)
+    assert read_history(spark, table).count() == 3 * rows.count()
+
+
+def test_repair_keeps_the_first_of_each_copy(spark, tmp_path):
+    at, day = datetime(2026, 11, 2, 3), date(2026, 11, 2)
+    event = ["Start", "v", "u", None, None, at]
+    rows = [(*event, at, day), (*event, at.replace(hour=5), day), ("start", *event[1:], at, day)]
+    clean = ("x", "v", "u", "", 1, at.replace(day=3), at, date(2026, 11, 3))
+    unknown = ("x", "v", "u", "", 1, None, None, None)
+    table = create_history_table(spark, str(tmp_path / "t"))
+    for row in [*rows, clean, unknown]:
+        append_history(spark, spark.createDataFrame([row], WATCH_ROW), table)
+    untouched = {r["path"] for r in history_files(spark, table).where(F.coalesce(F.col("event_day") != day, F.lit(True))).collect()}
+    assert repair_history(spark, table) == [day]
+    assert untouched <= {r["path"] for r in history_files(spark, table).collect()}
+    assert_same(spark_rows(read_history(spark, table)), spark_rows(spark.createDataFrame([rows[0], rows[2], clean, unknown], WATCH_ROW)))
+    assert repair_history(spark, table) == []
+    append_history(spark, spark.createDataFrame([unknown], WATCH_ROW), table)
+    assert repair_history(spark, table) == [None]
+    assert read_history(spark, table).count() == 4
 
 
 def test_sketches_within_bounds(spark):

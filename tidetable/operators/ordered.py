@@ -10,6 +10,9 @@ not per event, and is cheap to order per key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,3 +108,33 @@ def gap_sessions(
     return rows.withColumn("session_start", F.timestamp_micros(session_start)).drop(
         b, "_max_end_before", "_max_end_earlier", "_opens", "_open_in_bucket", "_last_open_earlier"
     )
+
+
+def as_of(
+    events: DataFrame, versions: DataFrame, keys: list[str], ts: str, since: str, out: str, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Add ``out``: the row of ``versions`` with the same ``keys`` and the
+    latest ``since`` that is not after the event's ``ts``, as a struct; NULL
+    if there is none. Null keys equal each other. ``versions`` has no two rows
+    with the same keys and ``since``.
+
+    Events and versions are ordered together within time buckets. What was
+    valid when a bucket began comes from a summary with one row per bucket, so
+    a key with very many events is spread over tasks, and no version is copied
+    to the events' buckets.
+    """
+    b, row = "_bucket", F.struct(*[F.col(c) for c in versions.columns if c not in keys])
+    both = events.withColumn("_event", F.lit(True)).unionByName(
+        versions.select(*keys, F.col(since).alias(ts), row.alias("_row")), allowMissingColumns=True
+    )
+    both = both.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
+    within = Window.partitionBy(*keys, b).orderBy(F.col(ts), F.col("_event").asc_nulls_first())
+    latest = F.last("_row", ignorenulls=True)
+    found = both.withColumn("_latest", latest.over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    names = {k: f"_of_{k}" for k in [*keys, b]}
+    summary = both.groupBy(*keys, b).agg(F.max_by("_row", F.when(F.col("_row").isNotNull(), F.col(ts))).alias("_row"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, b, latest.over(earlier).alias("_earlier")).where("_earlier is not null").withColumnsRenamed(names)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(of)) for k, of in names.items()])
+    found = found.where("_event").join(summary, same, "left")
+    return found.select(*events.columns, F.coalesce("_latest", "_earlier").alias(out))

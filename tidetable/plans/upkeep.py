@@ -3,25 +3,16 @@
 Provisioning declares the table in the session catalog (namespace, schema,
 day partitioning, properties) and is safe to repeat.
 
-Compaction combines the small files of a day into files near the target
-size; files that have that size already stay as they are. It can run as
-often as wanted, while rows keep being appended:
-
-1. count the rows of every live file and pick the days where combining the
-   small files gives fewer of them;
-2. write the list of their files to storage, and go on with what was written,
-   so that files appended meanwhile are never taken for copied ones;
-3. write the rows of the listed files to a hidden folder and compare their
-   number with the listed counts, and their fingerprints with the originals;
-4. rename the folder, list included: that one step commits the run.
-
-Readers take the files of the table and of all committed runs, less those on
-the lists (:func:`read_compacted`). No existing file is touched.
+Compaction combines the small files of a day into files near the target size;
+files that have that size already stay as they are. It can run as often as
+wanted, while rows keep being appended. Files are chosen from their names and
+sizes, and only the rows of those chosen are read. Repairs replace the files
+of days that hold copies in the same way
+(see :func:`tidetable.sinks.tables.replace_files`).
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +20,7 @@ from pyspark.sql import functions as F
 
 from tidetable import schemas
 from tidetable.runtime import apply_job_settings
-from tidetable.sinks.commits import _fs_path
-from tidetable.sinks.tables import folder_exists, read_history
-
-MOVED_FILES = "_moved_files"
-RUNS = "runs"
+from tidetable.sinks.tables import history_files, read_history, replace_files
 
 
 def provision_tables(
@@ -56,33 +43,17 @@ def provision_tables(
     return spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}")
 
 
-def live_rows(spark: SparkSession, table_path: str, compacted_path: str | None = None) -> DataFrame:
-    """The table's rows with ``_file`` and ``_size`` of the file that holds
-    them, as readers see the table after the runs in ``compacted_path``."""
-
-    def rows(path: str) -> DataFrame:
-        found = read_history(spark, path)
-        return found.select(*schemas.WATCH_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
-
-    if not compacted_path or not folder_exists(spark, f"{compacted_path}/{RUNS}"):
-        return rows(table_path)
-    moved = spark.read.parquet(f"{compacted_path}/{RUNS}/run=*/{MOVED_FILES}").select("_file")
-    return rows(table_path).unionByName(rows(f"{compacted_path}/{RUNS}")).join(moved, "_file", "left_anti")
-
-
-def live_files(spark: SparkSession, table_path: str, compacted_path: str | None = None) -> DataFrame:
-    """(_file, _size, event_day, rows) of every live file with rows. Only
-    the day, which is part of the path, is read of them."""
-    rows = live_rows(spark, table_path, compacted_path)
-    return rows.groupBy("_file", "_size", "event_day").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def fingerprint(rows: DataFrame) -> DataFrame:
     """Per day: row count and the sum of 64-bit row hashes (order-free)."""
     h = F.xxhash64(*[F.col(c) for c in schemas.WATCH_COLUMNS]).cast("decimal(38,0)")
     return rows.groupBy("event_day").agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("hash_sum"))
 
 
+def _same_rows(before: DataFrame, after: DataFrame) -> bool:
+    found = [sorted(map(tuple, fingerprint(rows).collect())) for rows in (before, after)]
+    return found[0] == found[1]
+
+
 @dataclass
 class CompactionResult:
     days: list
@@ -90,51 +61,52 @@ class CompactionResult:
     files_after: int
 
 
-def compact_history(
-    spark: SparkSession, table_path: str, compacted_path: str, target_bytes: int = schemas.TARGET_FILE_BYTES
-) -> CompactionResult:
-    """Combine the small files of the table at ``table_path``, and of earlier
-    runs in ``compacted_path``, where that leaves fewer files."""
+def compact_history(spark: SparkSession, table_path: str, target_bytes: int = schemas.TARGET_FILE_BYTES) -> CompactionResult:
+    """Combine the small files of each day of the table at ``table_path``
+    where that leaves fewer files."""
     apply_job_settings(spark)
-    small = live_files(spark, table_path, compacted_path).where((F.col("_size") < target_bytes) & F.col("event_day").isNotNull())
-    days = small.groupBy("event_day").agg(
-        F.count(F.lit(1)).alias("files"), F.ceil(F.sum("_size") / target_bytes).cast("int").alias("out_files")
-    )
+    small = history_files(spark, table_path).where((F.col("length") < target_bytes) & F.col("event_day").isNotNull())
+    days = small.groupBy("event_day").agg(F.count(F.lit(1)).alias("files"), F.ceil(F.sum("length") / target_bytes).cast("int").alias("out_files"))
     plan = days.where("files > out_files").collect()  # one row for each partition day
     if not plan:
         return CompactionResult([], 0, 0)
     # At most one row per partition day: a bounded, small broadcast.
     chosen = F.broadcast(spark.createDataFrame([(r["event_day"], r["out_files"]) for r in plan], "event_day date, out_files int"))
-    name = uuid.uuid4().hex
-    hidden = f"{compacted_path}/_unfinished/{name}"
-    small.join(chosen, "event_day").write.parquet(f"{hidden}/{MOVED_FILES}")
-    inputs = spark.read.parquet(f"{hidden}/{MOVED_FILES}")
-    original = live_rows(spark, table_path, compacted_path).join(inputs.select("_file", "out_files"), "_file")
     part = F.pmod(F.xxhash64(*schemas.WATCH_COLUMNS), F.col("out_files"))
-    (
-        original.withColumn("_part", part)
-        .repartition(sum(r["out_files"] for r in plan), "event_day", "_part")
-        .select(*schemas.WATCH_COLUMNS)
-        .sortWithinPartitions("event_day")
-        .write.mode("append")
-        .option("compression", "zstd")
-        .partitionBy("event_day")
-        .parquet(hidden)
-    )
-    after = {r["event_day"]: r for r in fingerprint(read_history(spark, hidden)).collect()}
-    listed = {r["event_day"]: r["rows"] for r in inputs.groupBy("event_day").agg(F.sum("rows").alias("rows")).collect()}
-    before = {r["event_day"]: r for r in fingerprint(original).collect()}
-    if before != after or listed != {day: r["rows"] for day, r in after.items()}:
-        raise RuntimeError("compacted rows differ from the listed files; the run was not committed")
-    files_after = live_files(spark, hidden).count()
-    fs, source = _fs_path(spark, hidden)
-    target = _fs_path(spark, f"{compacted_path}/{RUNS}/run={name}")[1]
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise OSError(f"could not commit compaction run {name}")
-    return CompactionResult(sorted(after), sum(r["files"] for r in plan), files_after)
-
-
-def read_compacted(spark: SparkSession, table_path: str, compacted_path: str) -> DataFrame:
-    """The table's rows as readers see them after compaction."""
-    return live_rows(spark, table_path, compacted_path).select(*schemas.WATCH_COLUMNS)
+    parts = sum(r["out_files"] for r in plan)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.join(chosen, "event_day").withColumn("_part", part).repartition(parts, "event_day", "_part")
+
+    replace_files(spark, table_path, small.join(chosen, "event_day", "left_semi"), combine, _same_rows)
+    return CompactionResult(sorted(r["event_day"] for r in plan), sum(r["files"] for r in plan), parts)
+
+
+EVENT_COLUMNS = ["event_type", "video_id", "user_id", "session_id", "bytes_read", "event_ts"]
+
+
+def repair_history(spark: SparkSession, table_path: str) -> list:
+    """Remove the copies that crashed ingestion runs left in the table.
+
+    Rows are copies if they differ in ``ingested_at`` only; the earliest
+    stays. Only days with copies are rewritten, and readers switch to all of
+    them in one step. Returns those days; none in a clean table.
+    """
+    apply_job_settings(spark)
+    # Copies have the same event time, and so lie in the same day.
+    copies = read_history(spark, table_path).groupBy("event_day", *EVENT_COLUMNS).count().where("count > 1")
+    days = [r["event_day"] for r in copies.select("event_day").distinct().collect()]
+    if not days:
+        return []
+
+    def once(rows: DataFrame) -> DataFrame:
+        rows = rows.groupBy("event_day", *EVENT_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+        return rows.hint("rebalance", "event_day")
+
+    def same_events(before: DataFrame, after: DataFrame) -> bool:
+        return _same_rows(once(before), after)
+
+    # Files of the few rows without an event time are in no day's folder.
+    chosen = F.when(F.col("event_day").isNull(), F.lit(None in days)).otherwise(F.col("event_day").isin([d for d in days if d is not None]))
+    replace_files(spark, table_path, history_files(spark, table_path).where(chosen), once, same_events)
+    return sorted(days, key=lambda d: (d is not None, d))

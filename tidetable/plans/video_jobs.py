@@ -75,7 +75,7 @@ def _routed(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
     return routed_records(src.video_messages(spark, tables_dir), processing_clock(spark, clock))
 
 
-def _accepted(routed: DataFrame) -> DataFrame:
+def accepted_changes(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("action") != "skip").select(
         *ORDER_COLUMNS, "action", *DOCUMENT_COLUMNS
     )
@@ -117,13 +117,13 @@ def video_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_changelog_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents after folding the whole change log into an empty index."""
-    net = last_change_per_video(_accepted(_routed(spark, tables_dir)))
+    net = last_change_per_video(accepted_changes(_routed(spark, tables_dir)))
     return documents_of(net)
 
 
 def synced_documents(documents: DataFrame, routed: DataFrame) -> DataFrame:
     """Current documents after applying the accepted changes of ``routed``."""
-    return apply_changes(documents, last_change_per_video(_accepted(routed)))
+    return apply_changes(documents, last_change_per_video(accepted_changes(routed)))
 
 
 def video_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def video_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Three writes read the routed records and the net changes: keep both
     # so each record is decoded, and each video reduced, once.
     routed = _routed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    net = last_change_per_video(_accepted(routed)).persist(StorageLevel.MEMORY_AND_DISK)
+    net = last_change_per_video(accepted_changes(routed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_rejects(
             routed.where(F.col("action") == "skip").select("partition", "offset", "reason", "value"),
@@ -154,7 +154,7 @@ def video_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_upsert_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed documents after applying only the create and update changes."""
-    upserts = _accepted(_routed(spark, tables_dir)).where(F.col("action") == "upsert")
+    upserts = accepted_changes(_routed(spark, tables_dir)).where(F.col("action") == "upsert")
     return apply_changes(src.video_documents(spark, tables_dir), last_change_per_video(upserts))
 
 
@@ -169,7 +169,7 @@ def video_delete_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_index_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk action feed, one net index or delete action per changed video,
     written as JSON lines and read back."""
-    net = last_change_per_video(_accepted(_routed(spark, tables_dir)))
+    net = last_change_per_video(accepted_changes(_routed(spark, tables_dir)))
     path = f"{run_folder(spark, 'video-feed')}/feed"
     write_feed(index_feed(net, INDEX_NAME), path)
     return read_feed(spark, path)
@@ -177,7 +177,7 @@ def video_index_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos inserted, updated or deleted by applying the change log."""
-    net = last_change_per_video(_accepted(_routed(spark, tables_dir)))
+    net = last_change_per_video(accepted_changes(_routed(spark, tables_dir)))
     before = src.video_documents(spark, tables_dir).select("video_id", F.lit(True).alias("_before"))
     joined = net.select("video_id", "action").join(before, "video_id", "left")
     change = (
@@ -191,7 +191,7 @@ def video_state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per video: accepted upserts and deletes, first and last broker time,
     and whether its last change leaves it live."""
-    changes = _accepted(_routed(spark, tables_dir))
+    changes = accepted_changes(_routed(spark, tables_dir))
     pos = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     return changes.groupBy("video_id").agg(
         F.sum((F.col("action") == "upsert").cast("long")).alias("upserts"),
@@ -206,7 +206,7 @@ def video_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_resurrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos brought back by an upsert right after a delete."""
-    changes = _accepted(_routed(spark, tables_dir)).select(*ORDER_COLUMNS, "video_id", "action")
+    changes = accepted_changes(_routed(spark, tables_dir)).select(*ORDER_COLUMNS, "video_id", "action")
     with_prev = previous_value(
         changes, "video_id", "timestamp", ORDER_COLUMNS, "action", "_prev_action",
         bucket_seconds=86400,

@@ -1,12 +1,9 @@
-"""Appends that happen exactly once, also when a job dies half-way.
+"""Appends that appear in one step, and once, wherever a job dies.
 
-A batch of rows is written to a hidden attempt folder of its table first.
-Once that is complete, a marker named by the query and the batch names the
-attempt: this is the commit. Its files are then moved into the table under
-names that hold the query and batch. A batch that is run again finds the
-marker, writes nothing, and only finishes the moves. Without a marker it
-starts a new attempt, and what an earlier one left stays hidden. Folders
-that start with ``_`` are ignored by Spark's file readers.
+A batch of rows is written to a hidden folder of its table first. Renaming
+that folder is the commit: readers see all of the batch or nothing, and a
+batch that is run again finds its folder and writes nothing. What a dead job
+left stays hidden, since Spark's readers skip folders that start with ``_``.
 """
 
 from __future__ import annotations
@@ -16,8 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-MARKER_DIR = "_batch_commits"
-ATTEMPT_DIR = "_attempts"
+ATTEMPTS = "_attempts"
+# Partition column that the folders of batches add to a table.
+COMMIT = "commit"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -26,57 +24,30 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_attempt(spark: SparkSession, marker: str) -> str | None:
-    fs, path = _fs_path(spark, marker)
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+def move_into_place(spark: SparkSession, hidden: str, folder: str) -> None:
+    fs, source = _fs_path(spark, hidden)
+    target = _fs_path(spark, folder)[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {hidden} to {folder}")
 
 
-def commit_attempt(spark: SparkSession, output_path: str, batch_name: str, attempt: str) -> None:
-    """Make ``attempt`` the one that counts. The marker gets its name only
-    once its content is written, so it is never seen half-written."""
-    folder = f"{output_path}/{MARKER_DIR}"
-    fs, unfinished = _fs_path(spark, f"{folder}/.{batch_name}-{attempt}")
-    out = fs.create(unfinished, True)
-    out.write(bytearray(attempt.encode()))
-    out.close()
-    if not fs.rename(unfinished, _fs_path(spark, f"{folder}/{batch_name}")[1]):
-        raise OSError(f"could not commit {batch_name} to {output_path}")
-
-
-def publish(spark: SparkSession, output_path: str, batch_name: str, attempt: str) -> None:
-    """Move the attempt's files that are still hidden into the table."""
-    fs, hidden = _fs_path(spark, f"{output_path}/{ATTEMPT_DIR}/{attempt}")
-    if not fs.exists(hidden):
+def write_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill ``folder``, in one step, unless it exists."""
+    fs, path = _fs_path(spark, folder)
+    if fs.exists(path):
         return
-    base, files = fs.getFileStatus(hidden).getPath().toUri().getPath(), fs.listFiles(hidden, True)
-    while files.hasNext():
-        source = files.next().getPath()
-        if source.getName().startswith(("_", ".")):
-            continue
-        inside = source.getParent().toUri().getPath()[len(base) :]
-        target = _fs_path(spark, f"{output_path}{inside}/{batch_name}-{source.getName()}")[1]
-        fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
+    table, name = folder.rsplit("/", 1)
+    hidden = f"{table}/{ATTEMPTS}/{uuid.uuid4().hex}"
+    write(hidden)
+    move_into_place(spark, hidden, f"{table}/{name}")
 
 
 def write_once(
     spark: SparkSession, output_path: str, write: Callable[[str], None], batch: tuple[str, int] | None = None
 ) -> None:
     """Add what ``write`` puts into the folder it is given to the table at
-    ``output_path``, once for each ``batch`` (query name, batch id). Without
-    ``batch`` every call is a batch of its own."""
-    output_path = output_path.rstrip("/")
-    batch_name = "{}-{}".format(*(batch or ("append", uuid.uuid4().hex)))
-    attempt = _committed_attempt(spark, f"{output_path}/{MARKER_DIR}/{batch_name}")
-    if attempt is None:
-        attempt = f"{batch_name}-{uuid.uuid4().hex}"
-        write(f"{output_path}/{ATTEMPT_DIR}/{attempt}")
-        commit_attempt(spark, output_path, batch_name, attempt)
-    publish(spark, output_path, batch_name, attempt)
+    ``output_path``, once for each ``batch`` (name of its stream, batch id).
+    Without ``batch`` every call is a batch of its own."""
+    name = "{}-{}".format(*(batch or ("append", uuid.uuid4().hex)))
+    write_folder(spark, f"{output_path.rstrip('/')}/{COMMIT}={name}", write)

@@ -4,7 +4,8 @@ Each micro-batch runs the batch ingestion job on the records that arrived:
 accepted rows are appended to the history table and rejects to the
 quarantine. Progress is the query's checkpoint; every output gets a batch in
 one commit (see :mod:`tidetable.sinks.commits`), so a batch replayed after a
-failure adds nothing. Records landed twice are dropped, however far apart
+failure adds nothing, and streams with checkpoints of their own can append
+to one table. Records landed twice are dropped, however far apart
 they land, by the ranges of offsets taken so far
 (:mod:`tidetable.streaming.offsets`).
 
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidetable.plans.ingest import ingest_watch
 from tidetable.sinks.tables import folder_exists
 from tidetable.streaming.offsets import TakenOffsets
+from tidetable.streaming.progress import stream_id
 
 QUERY_NAME = "watch_ingest"
 
@@ -57,7 +59,7 @@ def start_watch_ingest(
             history_path,
             quarantine_path,
             clock,
-            batch=(QUERY_NAME, batch_id),
+            batch=(f"{QUERY_NAME}-{stream_id(spark, checkpoint)}", batch_id),
         )
 
     writer = (

@@ -20,11 +20,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidetable.plans.history_jobs import SESSION_GAP_MICROS, merge_fragments, sessionize
 from tidetable.schemas import WATCH_ROW
-from tidetable.sinks.commits import write_once
+from tidetable.sinks.commits import COMMIT, write_once
 from tidetable.sinks.tables import folder_exists
+from tidetable.streaming.progress import stream_id
 
 ROLLUP = "rollup"
 
@@ -91,14 +93,15 @@ def start_rollup_stream(
 ) -> StreamingQuery:
     """Stream the history table's new files and add ``rollup`` of each
     micro-batch to the partials."""
-    reader = spark.readStream.schema(WATCH_ROW)
+    # The folders of appends add a column to the files of the table.
+    reader = spark.readStream.schema(StructType([*WATCH_ROW.fields, StructField(COMMIT, StringType())]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = reader.parquet(history_path)
+    rows = reader.parquet(history_path).drop(COMMIT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partials = rollup(batch).write.option("compression", "zstd")
-        write_once(batch.sparkSession, partials_path, partials.parquet, (ROLLUP, batch_id))
+        write_once(batch.sparkSession, partials_path, partials.parquet, (f"{ROLLUP}-{stream_id(spark, checkpoint)}", batch_id))
 
     writer = (
         rows.writeStream.option("checkpointLocation", checkpoint)
@@ -118,4 +121,4 @@ def read_partials(spark: SparkSession, partials_path: str, rollup: Callable[[Dat
     schema = rollup(spark.createDataFrame([], WATCH_ROW)).schema
     if not folder_exists(spark, partials_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(partials_path)
+    return spark.read.schema(schema).parquet(partials_path).select(*schema.names)

@@ -24,13 +24,15 @@ from tidetable.operators.video import ORDER_COLUMNS, apply_changes, last_change_
 from tidetable.plans.video_jobs import INDEX_NAME, routed_records
 from tidetable.runtime import freeze_clock
 from tidetable.schemas import DOCUMENT_COLUMNS, VIDEO_DOCUMENT
-from tidetable.sinks.commits import _fs_path, write_once
+from tidetable.sinks.commits import _fs_path, write_folder
 from tidetable.sinks.feed import index_feed, write_feed
 from tidetable.sinks.tables import append_rejects, folder_exists
 from tidetable.streaming.offsets import TakenOffsets
+from tidetable.streaming.progress import stream_id
 
 QUERY_NAME = "video_sync"
 FOLDED = "_folded"
+STREAM = "stream="
 # Batches in the log before it is folded.
 FOLD_AFTER = 16
 
@@ -60,9 +62,26 @@ def _folded_batches(spark: SparkSession, changelog_path: str) -> list[int]:
     return [n for n in _numbered(spark, folder, "upto=") if folder_exists(spark, f"{folder}/upto={n}/_SUCCESS")]
 
 
-def read_changelog(spark: SparkSession, changelog_path: str, without_batch: int | None = None) -> DataFrame:
-    """The logged net changes: the folded log and the batches since (none
-    when nothing was logged yet)."""
+def _logs(spark: SparkSession, changelog_path: str) -> list[str]:
+    """The log itself, and those of streams that share its folder."""
+    if not folder_exists(spark, changelog_path):
+        return []
+    fs, path = _fs_path(spark, changelog_path)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [changelog_path, *[f"{changelog_path}/{n}" for n in sorted(names) if n.startswith(STREAM)]]
+
+
+def read_changelog(spark: SparkSession, changelog_path: str, without: tuple[str, int] | None = None) -> DataFrame:
+    """The logged net changes of all streams (none when nothing was logged
+    yet), but for one batch: its log and number."""
+    changes = spark.createDataFrame([], CHANGE)
+    for log in _logs(spark, changelog_path):
+        changes = changes.unionByName(_read_log(spark, log, without[1] if without and without[0] == log else None))
+    return changes
+
+
+def _read_log(spark: SparkSession, changelog_path: str, without_batch: int | None = None) -> DataFrame:
+    """The folded log of one stream and its batches since."""
     folded = [n for n in _folded_batches(spark, changelog_path) if without_batch is None or n < without_batch][-1:]
     since = folded[0] if folded else -1
     batches = [n for n in _numbered(spark, changelog_path, "batch_id=") if n > since and n != without_batch]
@@ -83,7 +102,7 @@ def fold_changelog(spark: SparkSession, changelog_path: str) -> None:
     folded are left in place for their owner to remove."""
     batches = _numbered(spark, changelog_path, "batch_id=")
     if batches and batches[-1] not in _folded_batches(spark, changelog_path):
-        net = last_change_per_video(read_changelog(spark, changelog_path)).select(*CHANGE.names)
+        net = last_change_per_video(_read_log(spark, changelog_path)).select(*CHANGE.names)
         net.write.mode("append").option("compression", "zstd").parquet(f"{changelog_path}/{FOLDED}/upto={batches[-1]}")
 
 
@@ -95,17 +114,20 @@ def sync_batch(
     feed_path: str,
     quarantine_path: str,
     clock,
+    stream: str | None = None,
 ) -> None:
-    """Apply one micro-batch of change records."""
+    """Apply one micro-batch of change records. Batches are counted within
+    their ``stream``, if several share the outputs."""
     routed = routed_records(batch, freeze_clock(spark, clock)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path)
+        _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path, stream)
     finally:
         routed.unpersist()
 
 
-def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path) -> None:
-    batch = (QUERY_NAME, batch_id)
+def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine_path, stream) -> None:
+    own_log = f"{changelog_path}/{STREAM}{stream}" if stream else changelog_path
+    batch = (f"{QUERY_NAME}-{stream or 'batch'}", batch_id)
     skipped = routed.where(F.col("action") == "skip")
     append_rejects(skipped.select("partition", "offset", "reason", "value"), quarantine_path, batch)
 
@@ -114,17 +136,17 @@ def _apply_routed(spark, routed, batch_id, changelog_path, feed_path, quarantine
     )
     net = last_change_per_video(accepted)
     # Changes logged by earlier batches; only a newer change reaches the feed.
-    prior = read_changelog(spark, changelog_path, without_batch=batch_id)
+    prior = read_changelog(spark, changelog_path, without=(own_log, batch_id))
     prior = prior.groupBy("video_id").agg(F.max(position()).alias("_prior"))
     effective = net.join(prior, "video_id", "left").where(
         F.col("_prior").isNull() | (position() > F.col("_prior"))
     )
-    write_once(spark, feed_path, lambda path: write_feed(index_feed(effective, INDEX_NAME), f"{path}/batch_id={batch_id}"), batch)
+    write_folder(spark, "{}/batch={}-{}".format(feed_path, *batch), lambda path: write_feed(index_feed(effective, INDEX_NAME), path))
     log = net.select(*CHANGE.names).write.option("compression", "zstd")
-    write_once(spark, changelog_path, lambda path: log.parquet(f"{path}/batch_id={batch_id}"), batch)
-    folded = _folded_batches(spark, changelog_path)
+    write_folder(spark, f"{own_log}/batch_id={batch_id}", log.parquet)
+    folded = _folded_batches(spark, own_log)
     if batch_id - (folded[-1] if folded else -1) >= FOLD_AFTER:
-        fold_changelog(spark, changelog_path)
+        fold_changelog(spark, own_log)
 
 
 def start_video_sync(
@@ -151,7 +173,7 @@ def start_video_sync(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = taken.fresh(batch, batch_id) if taken else batch
         sync_batch(
-            batch.sparkSession, batch, batch_id, changelog_path, feed_path, quarantine_path, clock
+            batch.sparkSession, batch, batch_id, changelog_path, feed_path, quarantine_path, clock, stream_id(spark, checkpoint)
         )
 
     writer = (
