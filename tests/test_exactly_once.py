@@ -14,7 +14,7 @@ from tidetable.schemas import DOCUMENT_COLUMNS, TOPIC_RECORD, VIDEO_DOCUMENT
 from tidetable.sinks import commits
 from tidetable.sinks.tables import read_rejects
 from tidetable.streaming import sync_stream
-from tidetable.streaming.offsets import RANGES, split_taken
+from tidetable.streaming.offsets import RANGES, in_order, split_taken
 
 CLOCK = "2026-12-01T00:00:00Z"
 
@@ -51,7 +51,7 @@ def test_a_batch_is_added_once_wherever_the_job_dies(spark, tmp_path, monkeypatc
 def test_offsets_are_kept_as_ranges(spark):
     known = spark.createDataFrame([(0, 0, 5), (0, 8, 10), (1, 3, 4)], RANGES)
     batch = spark.createDataFrame([(0, 4), (0, 5), (0, 6), (0, 6), (0, 7), (0, 12), (1, 2), (2, 0)], "partition int, offset bigint")
-    taken, merged = split_taken(batch, known)
+    taken, merged = split_taken(in_order(batch, known))
     assert sorted(map(tuple, taken.collect())) == [(0, 4)]
     assert sorted(map(tuple, merged.collect())) == [(0, 0, 10), (0, 12, 13), (1, 2, 4), (2, 0, 1)]
 
@@ -63,14 +63,14 @@ def test_offsets_of_one_partition_are_spread_over_tasks(spark):
     coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalesce, "false")
     try:
-        taken, merged = split_taken(batch, known)
+        taken, merged = split_taken(in_order(batch, known))
         assert sorted(r["offset"] for r in taken.collect()) == sorted(i for i in offsets if 150_000 <= i <= 1_000_000)
         found = merged.withColumn("task", spark_partition_id()).collect()
     finally:
         spark.conf.unset(coalesce)
     assert len({r["task"] for r in found}) > 1
     assert sum(r["end"] - r["start"] for r in found) == 850_001 + sum(not 150_000 <= i <= 1_000_000 for i in offsets)
-    assert split_taken(batch, merged)[0].count() == len(offsets)
+    assert split_taken(in_order(batch, merged))[0].count() == len(offsets)
 
 
 def test_no_rejects_gives_an_empty_quarantine(spark, tmp_path):

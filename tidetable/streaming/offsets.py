@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +38,26 @@ def _within_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def split_taken(batch: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The offsets of ``batch`` that ``ranges`` hold already (partition,
-    offset), and the ranges with the whole batch added, none of them over the
-    border of a block. ``end`` is the first offset that a range does not hold."""
+def in_order(batch: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The offsets of ``batch`` among the ``ranges``, each with the run of
+    touching ranges it belongs to, and whether a range holds it already."""
     keys = batch.select("partition", F.col("offset").alias("start")).distinct()
     keys = keys.select("partition", _block(F.col("start")).alias("block"), "start", (F.col("start") + 1).alias("end"), F.lit(False).alias("known"))
     rows = _within_blocks(ranges).withColumn("known", F.lit(True)).unionByName(keys)
     order = Window.partitionBy("partition", "block").orderBy("start", F.desc("known"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.select(
+    return rows.select(
         "*",
         F.coalesce(F.max(F.when(F.col("known"), F.col("end"))).over(before) > F.col("start"), F.lit(False)).alias("held"),
         F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int").alias("opens"),
     ).withColumn("run", F.sum("opens").over(order))
+
+
+def split_taken(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From :func:`in_order`, the offsets of the batch that were taken
+    already (partition, offset), and the ranges with the whole batch added,
+    none of them over the border of a block. ``end`` is the first offset that
+    a range does not hold."""
     taken = rows.where(~F.col("known") & F.col("held")).select("partition", F.col("start").alias("offset"))
     merged = rows.groupBy("partition", "block", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return taken, merged.select("partition", "start", "end")
@@ -68,6 +75,7 @@ class TakenOffsets:
         self.spark = spark
         self.folder = folder
         self.written: list[tuple[int, str]] = []
+        self.rows: DataFrame | None = None
 
     def _before(self, batch_id: int) -> DataFrame:
         found = []
@@ -84,11 +92,17 @@ class TakenOffsets:
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """``batch`` without the records that earlier batches took."""
-        taken, merged = split_taken(batch, self._before(batch_id))
+        # Kept for both results, so that the batch is read and ordered once.
+        rows = in_order(batch, self._before(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.rows is not None:
+            self.rows.unpersist()
+        self.rows = rows
+        taken, merged = split_taken(rows)
         name = f"{batch_id:012d}-{uuid.uuid4().hex}"
         merged.write.parquet(f"{self.folder}/{name}")
         self.written.append((batch_id, name))
         while self.written[0][0] < batch_id - 1:
             fs, path = _fs_path(self.spark, f"{self.folder}/{self.written.pop(0)[1]}")
             fs.delete(path, True)
-        return batch.join(taken, ["partition", "offset"], "left_anti")
+        # Usually nothing arrives twice, and the records need not move.
+        return batch if taken.isEmpty() else batch.join(taken, ["partition", "offset"], "left_anti")
