@@ -269,3 +269,11 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, nothing, tmp_pat
         out = corpus_pipeline.run(spark, str(tmp_path))
         assert (out.count() > 0) == (table is docs)
         assert {"doc_id", "text", "lang", "source", "n_chars", "token_ids"} <= set(out.columns)
+
+
+def test_rows_with_one_id_are_judged_by_their_own_texts(spark):
+    """Only copies go, also where an id is repeated with another text."""
+    rows = [(3, prose(1, 80)), (5, prose(1, 80)), (5, prose(2, 80)), (7, prose(3, 80)), (7, prose(3, 80)), (None, prose(1, 80))]
+    frame = spark.createDataFrame([(i, t, None, None, None, "own", 1, 2) for i, t in rows], SCHEMA)
+    kept = simhash.near_duplicate_stage(spark, frame, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([rows[0], rows[2], rows[3], rows[5]])

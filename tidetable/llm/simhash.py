@@ -59,7 +59,8 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
 def near_duplicates(
     docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Columns doc_id, code and component_id, one row for each document.
+    """Columns doc_id, code, component_id and text_hash, one row for each
+    document.
 
     Documents whose codes differ in at most ``max_bits`` bits are linked, and
     a component is named by the smallest doc_id that links lead to. Equal
@@ -67,7 +68,7 @@ def near_duplicates(
     null text counts as empty. A row without doc_id links others like any
     other row but never names a component; an empty table gives no rows.
     """
-    codes = docs.select("doc_id", fingerprint_column(whole_text(), shingle_words).alias("code"))
+    codes = docs.select("doc_id", fingerprint_column(whole_text(), shingle_words).alias("code"), F.xxhash64(whole_text()).alias("text_hash"))
     codes = materialize(codes, "simhash")
     distinct = codes.groupBy("code").agg(F.min("doc_id").alias("id"))
     # Codes stand for themselves as nodes: a code may have no doc_id.
@@ -76,7 +77,7 @@ def near_duplicates(
     named = distinct.join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(names, "component").select("code", "component_id")
-    return codes.join(named, "code").select("doc_id", "code", "component_id")
+    return codes.join(named, "code").select("doc_id", "code", "component_id", "text_hash")
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,8 +91,10 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pipeline stage: one document of each group stays, the one with the
     smallest doc_id, once if its row is repeated. Documents without an id
-    cannot be told apart as members of a group and stay."""
+    cannot be told apart as members of a group and stay. Of rows that share a
+    doc_id but not a text, each is judged by its own group."""
     found = near_duplicates(docs)
-    surplus = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.select(*DOCUMENT_COLUMNS).join(surplus, "doc_id", "left_anti")
+    surplus = found.where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
+    kept = docs.select(*DOCUMENT_COLUMNS, F.xxhash64(whole_text()).alias("text_hash"))
+    kept = kept.join(surplus, ["doc_id", "text_hash"], "left_anti").select(*DOCUMENT_COLUMNS)
     return kept.dropDuplicates(["doc_id", "text"])
