@@ -182,8 +182,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     pieces = materialize(pieces, "passages")
     distinct = materialize(pieces.groupBy("key", "piece", "words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")), "pieces")
     shards = max(1, ceil(distinct.count() / SHARD_PIECES))
-    # At most four hashes for each shard.
-    crowded = F.broadcast(distinct.groupBy("key").count().where(F.col("count") > SHARD_PIECES // 4).select("key"))
+    crowded = distinct.groupBy("key").count().where(F.col("count") > SHARD_PIECES // 4).select("key")
     held = distinct.join(crowded, "key", "left_anti").groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInArrow(
         lambda rows: _search_shard(rows, window), "key bigint, piece bigint, held_by bigint, a int, b int"
     )
