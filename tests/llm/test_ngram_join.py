@@ -48,6 +48,8 @@ def rows():
     texts = [" ".join(edited(base, draw.choice([0, 0.01, 0.02, 0.03, 0.05]))) for _ in range(120)]
     texts += [" ".join(shared + prose(draw.randint(0, 40))) for _ in range(60)]
     texts += [" ".join(prose(draw.randint(1, 60))) for _ in range(60)]
+    long, border = prose(2500), prose(330)
+    texts += [" ".join(edited(long, share)) for share in (0, 0.01, 0.03, 0.06)] + [" ".join(border), " ".join(border[:290])]
     texts += ["a b c", "A  B\nC", "a b", "a", "a", "", None, " \t", "one two three four five", "one two three four five six", "Été a b c d", "été a b c d"]
     texts += ["spam " * 5000, "spam " * 6000, " ".join(prose(4000))]
     return [*enumerate(texts, 1), (None, texts[0]), (None, "alone here"), (3, texts[2])]

@@ -30,7 +30,10 @@ PERCENT = 80
 # Counters that n-grams share, by hash. Their number is fixed, whatever the
 # size of the corpus; they only decide the order, never what is found.
 COUNTERS = 1 << 16
-SKETCH_WORDS = 8
+# 64-bit words of the two sketches of a set. The wide one serves long texts,
+# and is looked up for the pairs only that the narrow one leaves open.
+SKETCHES = {"sketch": 8, "wide_sketch": 128}
+LONG = 300
 # Rounds go on while one in so many comparisons finds a link.
 PAYS = 10
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -114,21 +117,24 @@ def _held(texts: DataFrame, width: int) -> np.ndarray:
     return held
 
 
-def _sketch(found: np.ndarray) -> np.ndarray:
+def _sketch(found: np.ndarray, width: int) -> np.ndarray:
     """For each bit, whether an odd number of the n-grams fall on it. The
     sketches of two sets differ in no more bits than the sets in members."""
-    odd = np.bincount((found & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((found & np.uint64(64 * width - 1)).astype(np.int64), minlength=64 * width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """The ``pairs`` (a, b) of texts whose n-grams are similar enough. Texts
     are fetched only where the sketches leave that open."""
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")), side)
-    differ = sum((F.bit_count(F.col("of_a")[k].bitwiseXOR(F.col("of_b")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    pairs = pairs.where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
-    pairs = materialize(pairs, "ngram-candidates")
+    for sketch in SKETCHES:
+        for side in ("a", "b"):
+            pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col(sketch).alias(f"of_{side}")), side)
+        # A text without this sketch differs in no bits, and stays open.
+        bits = F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        differ = F.aggregate(bits, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+        pairs = pairs.where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+        pairs = materialize(pairs, "ngram-candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
@@ -196,22 +202,25 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHIN
     # A counter that holds a frequent n-gram has over twice the usual count.
     frequent_from = 2 * float(np.median(held[held > 0])) + 8 if held.any() else 0.0
 
-    @F.arrow_udf("struct<set: bigint, n: bigint, sketch: array<bigint>, signatures: array<bigint>>")
+    @F.arrow_udf("struct<set: bigint, n: bigint, sketch: array<bigint>, wide_sketch: array<bigint>, signatures: array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
         import xxhash
 
-        sets, sizes, sketches, found = [], [], [], []
+        sets, sizes, sketches, found = [], [], {name: [] for name in SKETCHES}, []
         for text in texts:
             of = shingles(text.as_py(), width)
-            sets.append(xxhash.xxh64_intdigest(of.tobytes()) - (1 << 63)), sizes.append(len(of)), sketches.append(_sketch(of))
+            sets.append(xxhash.xxh64_intdigest(of.tobytes()) - (1 << 63)), sizes.append(len(of))
+            for name, words in SKETCHES.items():
+                # Short texts leave no question that a wide sketch could settle.
+                sketches[name].append(_sketch(of, words) if name == "sketch" or len(of) > LONG else np.empty(0, np.int64))
             found.append(signatures(of, held, frequent_from, percent).view(np.int64) if len(of) else np.empty(0, np.int64))
         ends = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.empty(0, np.int64)))
-        return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), lists], ["set", "n", "sketch", "signatures"])
+        return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), *[pa.array(s, pa.list_(pa.int64())) for s in sketches.values()], lists], ["set", "n", *SKETCHES, "signatures"])
 
     found = materialize(texts.select("doc_id", "id", describe("text").alias("d")).select("doc_id", "id", "d.*"), "ngram-sets")
     # Equal sets are one node of the link graph, named by one of their texts.
-    nodes = found.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), *[F.first(c).alias(c) for c in ("sketch", "signatures")])
+    nodes = found.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), *[F.first(c).alias(c) for c in (*SKETCHES, "signatures")])
     nodes = materialize(nodes, "ngram-nodes")
     holders = nodes.select("id", "n", F.explode("signatures").alias("signature"))
     shared = holders.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
