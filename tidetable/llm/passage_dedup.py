@@ -11,13 +11,14 @@ which tells for every window the first document that holds it.
 
 A passage that many documents share gives its hash to a piece of each of
 them, with the words around it. Where that makes too many pieces for one
-shard, their windows are dealt out one by one, by digests of all their words.
+shard, they are cut again by hashes of whole windows. The windows around the
+passage then fall away, as only one document has them, and those of the
+passage spread over the shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 from math import ceil
 
 import numpy as np
@@ -56,9 +57,9 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """For each window of words, the smallest hash of its word groups."""
-    group = min(GROUP_WORDS, window)
+def window_hashes(words: list[bytes], window: int, group: int = GROUP_WORDS) -> np.ndarray:
+    """For each window of words, the smallest hash of its groups of ``group`` words."""
+    group = min(group, window)
     joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     up, down = _POWERS.get(len(joined) + 1)
     sums = np.zeros(len(joined) + 1, np.uint64)
@@ -77,9 +78,8 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
     return hashed.view(np.int64)
 
 
-def _pieces(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, one after the last, and hash of each piece."""
-    hashed = window_hashes(words, window)
     at = np.arange(len(hashed))
     opens = np.r_[True, hashed[1:] != hashed[:-1]]
     since = at - np.maximum.accumulate(np.where(opens, at, 0))
@@ -87,39 +87,45 @@ def _pieces(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
     return first, np.r_[first[1:], len(hashed)], hashed[first]
 
 
-def _shared_keys(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id, part and ``keys``: the hashes of a document that another one
-    has as well."""
+def _shared_keys(texts: DataFrame, window: int, group: int) -> DataFrame:
+    """doc_id, part, at and ``keys``: the hashes of a text that another
+    document has as well."""
 
     @F.arrow_udf("array<bigint>")
     def keys_of(texts: pa.Array) -> pa.Array:
         words = [t.encode().split() for t in texts.to_pylist()]
-        return pa.array([np.unique(window_hashes(w, window)) if len(w) >= window else [] for w in words], pa.list_(pa.int64()))
+        return pa.array([np.unique(window_hashes(w, window, group)) if len(w) >= window else [] for w in words], pa.list_(pa.int64()))
 
-    keys = materialize(docs.select("doc_id", "part", keys_of("text").alias("keys")), "passage-keys")
-    keys = keys.select("doc_id", "part", F.explode("keys").alias("key"))
+    keys = materialize(texts.select("doc_id", "part", "at", keys_of("text").alias("keys")), "passage-keys")
+    keys = keys.select("doc_id", "part", "at", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return keys.join(shared, "key", "left_semi").groupBy("doc_id", "part").agg(F.collect_list("key").alias("keys"))
+    return keys.join(shared, "key", "left_semi").groupBy("doc_id", "part", "at").agg(F.collect_set("key").alias("keys"))
 
 
-def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """The pieces of ``docs`` (with ``keys``): doc_id, part, at (first word),
-    key and words."""
+def _cut(texts: DataFrame, window: int, group: int) -> DataFrame:
+    """The pieces of ``texts`` (with ``keys``): doc_id, part, at (first word
+    in the document), key, words and piece (the hash of the words)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, part, text, keys in zip(*(batch[c].to_pylist() for c in ("doc_id", "part", "text", "keys"))):
+            for doc, part, at, text, keys in zip(*(batch[c].to_pylist() for c in ("doc_id", "part", "at", "text", "keys"))):
                 words = text.encode().split()
-                first, end, hashed = _pieces(words, window)
+                first, end, hashed = _runs(window_hashes(words, window, group))
                 wanted = np.isin(hashed, np.array(keys, np.int64))
                 for a, b, key in zip(first[wanted].tolist(), end[wanted].tolist(), hashed[wanted].tolist()):
-                    rows.append((doc, part, a, key, b" ".join(words[a : b + window - 1])))
+                    rows.append((doc, part, at + a, key, b" ".join(words[a : b + window - 1])))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "part", "at", "key", "words"])
 
-    return docs.mapInArrow(cut, "doc_id bigint, part bigint, at int, key bigint, words binary")
+    pieces = texts.select("doc_id", "part", "at", "text", "keys").mapInArrow(cut, "doc_id bigint, part bigint, at int, key bigint, words binary")
+    return pieces.withColumn("piece", F.xxhash64("words"))
+
+
+def _distinct(pieces: DataFrame) -> DataFrame:
+    """Equal pieces once, with the first document that has them."""
+    return pieces.groupBy("key", "piece", "words").agg(F.min("doc_id").alias("first_doc"))
 
 
 def _search_shard(rows: pa.Table, window: int) -> pa.Table:
@@ -144,27 +150,6 @@ def _search_shard(rows: pa.Table, window: int) -> pa.Table:
     })
 
 
-def _search_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """What :func:`_search_shard` finds, for pieces of any number under one
-    hash: each window that several documents hold is a run of its own."""
-
-    @F.arrow_udf("array<binary>")
-    def digests(pieces: pa.Array) -> pa.Array:
-        found = []
-        for words in pieces.to_pylist():
-            ends = np.flatnonzero(np.frombuffer(words + b" ", np.uint8) == 32)
-            starts = np.r_[0, ends[:-1] + 1]
-            spans = zip(starts[: len(ends) - window + 1].tolist(), ends[window - 1 :].tolist())
-            found.append([blake2b(words[a:b], digest_size=16).digest() for a, b in spans])
-        return pa.array(found, pa.list_(pa.binary()))
-
-    windows = pieces.select("key", "piece", "first_doc", "last_doc", F.posexplode(digests("words")).alias("a", "digest"))
-    first = windows.groupBy("digest").agg(F.min("first_doc").alias("held_by"), F.max("last_doc").alias("high"))
-    # Read back, it is a plain side of the join, which can then split the most common windows over tasks.
-    first = materialize(first.where("held_by < high").drop("high"), "windows")
-    return windows.join(first, "digest").select("key", "piece", "held_by", "a", (F.col("a") + window).alias("b"))
-
-
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """doc_id, text without repeated passages, n_words (before) and
     n_removed, one row for each row of ``docs``.
@@ -176,18 +161,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     rows with the same doc_id do not count as earlier than each other.
     """
     docs = docs.select("doc_id", whole_text().alias("text")).withColumn("part", F.xxhash64("text"))
-    named = docs.where("doc_id is not null")
-    keys = _shared_keys(named, window)
-    pieces = _cut(named.join(keys, ["doc_id", "part"]), window).withColumn("piece", F.xxhash64("words"))
-    pieces = materialize(pieces, "passages")
-    distinct = materialize(pieces.groupBy("key", "piece", "words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")), "pieces")
-    shards = max(1, ceil(distinct.count() / SHARD_PIECES))
-    crowded = distinct.groupBy("key").count().where(F.col("count") > SHARD_PIECES // 4).select("key")
-    held = distinct.join(crowded, "key", "left_anti").groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInArrow(
+    place = ["doc_id", "part", "at"]
+    texts = docs.where("doc_id is not null").withColumn("at", F.lit(0))
+    pieces = materialize(_cut(texts.join(_shared_keys(texts, window, GROUP_WORDS), place), window, GROUP_WORDS), "passages")
+    distinct = materialize(_distinct(pieces), "pieces")
+    crowded = materialize(distinct.groupBy("key").count().where(F.col("count") > SHARD_PIECES // 4).select("key"), "crowded")
+    texts = pieces.join(crowded, "key", "left_semi").select(*place, F.col("words").cast("string").alias("text"))
+    # Their windows overlap, so only where they are is kept for each document, and their words once.
+    again = _cut(materialize(texts.join(_shared_keys(texts, window, window), place), "crowded-passages"), window, window)
+    distinct = distinct.join(crowded, "key", "left_anti").unionByName(_distinct(again))
+    distinct = materialize(distinct, "searched")
+    shards = F.lit(max(1, ceil(distinct.count() / SHARD_PIECES)))
+    held = distinct.groupBy(F.pmod(F.xxhash64("key"), shards)).applyInArrow(
         lambda rows: _search_shard(rows, window), "key bigint, piece bigint, held_by bigint, a int, b int"
     )
-    held = held.unionByName(_search_windows(distinct.join(crowded, "key", "left_semi"), window))
-    found = pieces.select("doc_id", "part", "at", "key", "piece").join(held, ["key", "piece"]).where("held_by < doc_id")
+    placed = pieces.join(crowded, "key", "left_anti").unionByName(again).select(*place, "key", "piece")
+    found = placed.join(held, ["key", "piece"]).where("held_by < doc_id")
     spans = found.groupBy("doc_id", "part").agg(
         F.collect_list(F.struct((F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"))).alias("spans")
     )
