@@ -6,10 +6,10 @@ import pytest
 from compare import assert_same, duckdb_rows, spark_rows
 from conftest import data_dir
 
-from tidetable.plans import catalog_jobs, history_jobs, watch_jobs
+from tidetable.plans import catalog_jobs, history_jobs, session_load, watch_jobs
 from tidetable.plans.sql import reference_sql, reports_with_sql
 
-MODULES = [history_jobs, catalog_jobs, watch_jobs]
+MODULES = [history_jobs, catalog_jobs, watch_jobs, session_load]
 
 
 def _report(name):
