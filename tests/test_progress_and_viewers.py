@@ -1,5 +1,5 @@
-"""Rebuilt history, ingestion health and viewer reports against plain loops
-over the same tables."""
+"""Rebuilt history, ingestion health, viewer reports, library sizes and
+retention totals against plain loops over the same tables."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ import pytest
 from brute import classify_watch
 from compare import assert_same, spark_rows
 from conftest import data_dir
-from test_through_time import CLOCK, messages, table
+from test_through_time import CLOCK, messages, table, versions_of
 
-from tidetable.plans import history_jobs, history_rebuild, ingest_health, session_load
+from tidetable.plans import catalog_jobs, history_jobs, history_rebuild, ingest_health, session_load, video_jobs
 
 SCALES = ["odd", "sf0.01"]
 STARTS = {"watch.started", "WATCH_STARTED"}
@@ -111,3 +111,31 @@ def test_sessions_open_over_quiet_days(spark):
     expected = Counter({(at(f"2024-01-0{d}").date(), n, peak, at(when)): 1 for d, n, peak, when in expected})
     assert_same(spark_rows(session_load.open_sessions(sessions)), expected)
     assert session_load.open_sessions(sessions.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duration_buckets(spark, scale):
+    buckets = defaultdict(list)
+    for versions in versions_of(scale).values():
+        _, until, _, doc = versions[-1]
+        if until is None:
+            seconds = doc["duration_seconds"]
+            buckets[None if seconds is None else seconds // 600 * 600].append(doc["size_bytes"])
+    expected = Counter({(b, len(of), sum(n or 0 for n in of), of.count(None)): 1 for b, of in buckets.items()})
+    assert_same(spark_rows(video_jobs.video_duration_buckets(spark, data_dir(scale))), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_retention_frees_what_the_reports_list(spark, scale):
+    tables = data_dir(scale)
+    listed = Counter(r["table_uuid"] for r in table(scale, "table_snapshots"))
+    expired = Counter(r["table_uuid"] for r in catalog_jobs.snapshot_expire(spark, tables).collect())
+    released = defaultdict(list)
+    for r in catalog_jobs.reclaimable_files(spark, tables).collect():
+        released[r["table_uuid"]].append(r["file_size_bytes"])
+    found = catalog_jobs.snapshot_retention_run(spark, tables).collect()
+    assert sorted(r["table_uuid"] for r in found) == sorted({r["table_uuid"] for r in table(scale, "catalog_tables")})
+    for r in found:
+        of = r["table_uuid"]
+        assert (r["expired_snapshots"], r["kept_snapshots"]) == (expired[of], listed[of] - expired[of])
+        assert (r["released_files"], r["released_bytes"]) == (len(released[of]), sum(released[of]))
