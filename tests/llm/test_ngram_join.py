@@ -67,11 +67,13 @@ def test_similar_sets_share_a_signature(rows, frequent_from):
     held = np.zeros(ngram_join.COUNTERS, np.int64)
     for found in sets:
         np.add.at(held, ngram_join._counter(found), 1)
-    signed = [set(ngram_join.signatures(s, held, frequent_from).tolist()) if len(s) else set() for s in sets]
+    signed = [dict(zip(*(part.tolist() for part in ngram_join.signatures(s, held, frequent_from)))) if len(s) else {} for s in sets]
     plain = [set(s.tolist()) for s in sets]
     for i in range(len(sets)):
         for j in range(i):
-            assert not alike(plain[i], plain[j]) or signed[i] & signed[j]
+            if alike(plain[i], plain[j]):
+                reach = max(min(signed[i][s], signed[j][s]) for s in signed[i].keys() & signed[j].keys())
+                assert reach >= len(plain[i] & plain[j])
 
 
 def test_no_documents(spark):

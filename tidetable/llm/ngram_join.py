@@ -8,6 +8,10 @@ many signatures would have to miss that the similarity could not be reached
 without one in common. Each class has so few members in a prefix that the
 number of signatures stays in proportion to the text.
 
+Each signature says how much of the set can still be in common with a text
+that shares this one first. Pairs whose sizes ask for more are passed over
+there: had they an earlier signature in common, they meet under that.
+
 Only connectivity is wanted. In each round, those who are apart from the
 largest group of a signature's holders are compared with one of its members,
 which joins groups of copies quickly. When that finds little more, those
@@ -38,6 +42,7 @@ LONG = 300
 PAYS = 10
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_NO_SIGNATURES = np.empty(0, np.uint64), np.empty(0, np.int64)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -71,10 +76,12 @@ def _classes(size: int) -> int:
     return 1 << max(0, (size // 8).bit_length() - 1)
 
 
-def signatures(found: np.ndarray, held: np.ndarray, frequent_from: float, percent: int = PERCENT) -> np.ndarray:
-    """Signatures of a set of n-grams. Two sets as similar as ``percent``
-    have one in common. ``held`` has the count of each counter; n-grams are
-    frequent from a count of ``frequent_from`` on."""
+def signatures(found: np.ndarray, held: np.ndarray, frequent_from: float, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set of n-grams, and the reach of each: the most
+    members that the set has in common with another one whose first common
+    signature this is. Two sets as similar as ``percent`` have one in common
+    whose reach allows it. ``held`` has the count of each counter; n-grams
+    are frequent from a count of ``frequent_from`` on."""
     size = len(found)
     least = -(-size * percent // 100)  # n-grams in common with a similar set, and its size
     wanted = size - least + 1
@@ -82,8 +89,8 @@ def signatures(found: np.ndarray, held: np.ndarray, frequent_from: float, percen
     order = np.lexsort((found, counts))
     found, rare = found[order], int((counts < frequent_from).sum())
     if rare >= wanted or size == 1:
-        return found[:wanted]
-    out, frequent = [found[:rare]], found[rare:]
+        return found[:wanted], size - np.arange(min(wanted, size))
+    out, reach, frequent = [found[:rare]], [size - np.arange(rare)], found[rare:]
     # Similar sets differ in size, but by less than one step of classes.
     for classes in {_classes(least), _classes(size)}:
         of = (_mixed(frequent + np.uint64(1)) & np.uint64(classes - 1)).astype(np.int64)
@@ -97,7 +104,9 @@ def signatures(found: np.ndarray, held: np.ndarray, frequent_from: float, percen
             if not same.any():
                 break
             out.append(_mixed(some[:-step][same] * _STEP + some[step:][same] + np.uint64(classes)))
-    return np.concatenate(out)
+            # Before the second of its pair, each class has one common member at most.
+            reach.append(np.minimum(len(frequent), classes + len(frequent) - by_class[step:][same]))
+    return np.concatenate(out), np.concatenate(reach)
 
 
 def _held(texts: DataFrame, width: int) -> np.ndarray:
@@ -157,27 +166,27 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
 
 def _connected(holders: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """(id, group) of the texts that links connect, from the signatures they
-    hold (signature, id, n: the number of n-grams)."""
+    hold (signature, reach, id, n: the number of n-grams)."""
     links = tried = groups = None
     number, paying = 0, True
-    m, n = F.col("m"), F.col("n")
+    # What two sets have in common if they are just similar enough.
+    within_reach = F.least("reach", "reach_x") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
     while True:
         now = holders.withColumn("group", F.col("id"))
         if groups is not None:
             now = holders.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
         now = materialize(now, "ngram-groups")
         # Any member will do as the centre of a group; each round takes others.
-        centre = F.min(F.struct(F.xxhash64("id", F.lit(number)).alias("draw"), F.col("id").alias("x"), F.col("n").alias("m")))
-        main = now.groupBy("signature", "group").agg(F.count("*").alias("size"), centre.alias("centre")).groupBy("signature")
+        drawn = F.struct(F.xxhash64("id", F.lit(number)).alias("draw"), F.col("id").alias("x"), F.col("n").alias("m"), F.col("reach").alias("reach_x"))
+        main = now.groupBy("signature", "group").agg(F.count("*").alias("size"), F.min(drawn).alias("centre")).groupBy("signature")
         main = main.agg(F.max_by(F.struct(F.col("group").alias("main"), "centre"), F.struct("size", "group")).alias("of"), F.count("*").alias("groups"))
-        main = materialize(main.where("groups > 1").select("signature", "of.main", "of.centre.x", "of.centre.m"), "ngram-centres")
+        main = materialize(main.where("groups > 1").select("signature", "of.main", "of.centre.x", "of.centre.m", "of.centre.reach_x"), "ngram-centres")
         pairs = now.join(main, "signature").where(F.col("group") != F.col("main"))
         if not paying:
-            apart = pairs.select("signature", "main", F.col("id").alias("x"), F.col("n").alias("m"), F.col("group").alias("own"))
+            apart = pairs.select("signature", "main", F.col("id").alias("x"), F.col("n").alias("m"), F.col("reach").alias("reach_x"), F.col("group").alias("own"))
             once = (F.col("group") == F.col("main")) | (F.col("id") < F.col("x"))
             pairs = apart.join(now, "signature").where((F.col("group") != F.col("own")) & once)
-        pairs = pairs.where(F.least(m, n) * 100 >= F.greatest(m, n) * percent)
-        pairs = pairs.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+        pairs = pairs.where(within_reach).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
         found = materialize(_similar(pairs, nodes, texts, percent, width), "ngram-links")
         links, tried = (found, pairs) if links is None else (links.unionByName(found), tried.unionByName(pairs))
@@ -202,27 +211,29 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHIN
     # A counter that holds a frequent n-gram has over twice the usual count.
     frequent_from = 2 * float(np.median(held[held > 0])) + 8 if held.any() else 0.0
 
-    @F.arrow_udf("struct<set: bigint, n: bigint, sketch: array<bigint>, wide_sketch: array<bigint>, signatures: array<bigint>>")
+    @F.arrow_udf("struct<set: bigint, n: bigint, sketch: array<bigint>, wide_sketch: array<bigint>, signatures: array<struct<signature: bigint, reach: int>>>")
     def describe(texts: pa.Array) -> pa.Array:
         import xxhash
 
-        sets, sizes, sketches, found = [], [], {name: [] for name in SKETCHES}, []
+        sets, sizes, sketches, found = [], [], {name: [] for name in SKETCHES}, [_NO_SIGNATURES]
         for text in texts:
             of = shingles(text.as_py(), width)
             sets.append(xxhash.xxh64_intdigest(of.tobytes()) - (1 << 63)), sizes.append(len(of))
             for name, words in SKETCHES.items():
                 # Short texts leave no question that a wide sketch could settle.
                 sketches[name].append(_sketch(of, words) if name == "sketch" or len(of) > LONG else np.empty(0, np.int64))
-            found.append(signatures(of, held, frequent_from, percent).view(np.int64) if len(of) else np.empty(0, np.int64))
-        ends = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.empty(0, np.int64)))
+            found.append(signatures(of, held, frequent_from, percent) if len(of) else _NO_SIGNATURES)
+        ends = np.cumsum([len(f) for f, _ in found]).astype(np.int32)
+        hashes, reach = (np.concatenate(part) for part in zip(*found))
+        both = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(reach.astype(np.int32))], ["signature", "reach"])
+        lists = pa.ListArray.from_arrays(pa.array(ends), both)
         return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), *[pa.array(s, pa.list_(pa.int64())) for s in sketches.values()], lists], ["set", "n", *SKETCHES, "signatures"])
 
     found = materialize(texts.select("doc_id", "id", describe("text").alias("d")).select("doc_id", "id", "d.*"), "ngram-sets")
     # Equal sets are one node of the link graph, named by one of their texts.
     nodes = found.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), *[F.first(c).alias(c) for c in (*SKETCHES, "signatures")])
     nodes = materialize(nodes, "ngram-nodes")
-    holders = nodes.select("id", "n", F.explode("signatures").alias("signature"))
+    holders = nodes.select("id", "n", F.inline("signatures"))
     shared = holders.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     # Written out, so that joins are free to split a signature that very many hold.
     shared = materialize(shared.select("signature"), "ngram-shared")
