@@ -194,5 +194,6 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pipeline stage: the documents with their token ids."""
+    """Pipeline stage: the documents with their token ids, one row for each
+    given row. A null text has no tokens; an empty table gives no rows."""
     return encode_documents(docs.select(*DOCUMENT_COLUMNS))

@@ -49,24 +49,27 @@ class Profiles:
     def mixture(self, text: str) -> list[tuple[str, float]]:
         """The languages of ``text`` with their shares, largest first; none
         if it has no trigram with a letter."""
-        codes = trigrams(text)
+        # However long the text, it has at most FEATURES different trigrams.
+        times = np.bincount(trigrams(text), minlength=FEATURES)
+        codes = np.flatnonzero(times)
         if not len(codes) or not self.languages:
             return []
-        each = self.likelihoods[:, codes]
-        alone = np.log(each).sum(axis=1)
+        each, times = self.likelihoods[:, codes], times[codes].astype(np.float64)
+        total = times.sum()
+        alone = np.log(each) @ times
         chosen = [int(alone.argmax())]
         shares, fit, mixed = np.ones(1), float(alone.max()), each[chosen[0]]
-        penalty = PENALTY * np.log(len(codes) + 1)
+        penalty = PENALTY * np.log(total + 1)
         while len(chosen) < len(self.languages):
             # The log-likelihood is concave, so its slope towards a language bounds what that can add.
-            slope = each @ (1 / mixed) - len(codes)
+            slope = each @ (times / mixed) - total
             slope[chosen] = -np.inf
             if slope.max() <= penalty:
                 break
             more = [*chosen, int(slope.argmax())]
-            new_shares = _shares(each[more], np.r_[shares * 0.9, 0.1])
+            new_shares = _shares(each[more], times, np.r_[shares * 0.9, 0.1])
             new_mixed = new_shares @ each[more]
-            new_fit = float(np.log(new_mixed).sum())
+            new_fit = float(np.log(new_mixed) @ times)
             if new_fit - fit <= penalty:
                 break
             chosen, shares, fit, mixed = more, new_shares, new_fit, new_mixed
@@ -74,10 +77,11 @@ class Profiles:
         return [(self.languages[k], share) for share, k in found]
 
 
-def _shares(each: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation of the mixture's shares."""
+def _shares(each: np.ndarray, times: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation of the mixture's shares, from trigrams that
+    occur so many ``times``."""
     for _ in range(STEPS):
-        better = shares * (each @ (1 / (shares @ each))) / each.shape[1]
+        better = shares * (each @ (times / (shares @ each))) / times.sum()
         done = np.abs(better - shares).max() < 1e-3
         shares = better
         if done:

@@ -150,7 +150,9 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pipeline stage: documents that score below 0.7 go."""
+    """Pipeline stage: documents that score below 0.7 go. Each row is judged
+    by its own text, a null one as empty; repeated rows go or stay together.
+    An empty table gives no rows."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = train(docs, read_table(spark, tables, "labels"))
     return docs.where(score_column(whole_text(), model) >= KEEP_FROM)

@@ -161,7 +161,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pipeline stage: documents as often as the mix takes them."""
+    """Pipeline stage: documents as often as the mix takes them. Rows that
+    share a doc_id are all taken as often as the one that is taken most. A
+    source without words, null texts included, is left out; an empty table
+    gives no rows."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     sizes = word_counts(docs)
     copies = mix_sources(sizes, source_targets(sizes)).groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies"))
