@@ -165,6 +165,15 @@ def test_client_platforms_match_plain_rules(spark):
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in agg.items()}
 
 
+def test_client_platform_bytes_beyond_64_bits(spark, tmp_path):
+    """Made-up records whose bytes add up to more than a 64-bit integer holds."""
+    most = 2**63 - 1
+    body = json.dumps({"version": "1.0", "payload": {"video_id": "v", "user_id": "u", "bytes_read": most}}).encode()
+    rows = [(None, bytearray(body), "watch-events", 0, offset, datetime(2026, 11, 1)) for offset in range(3)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(str(tmp_path / "watch_messages.parquet"))
+    assert [tuple(r) for r in watch_jobs.watch_client_platforms(spark, str(tmp_path)).collect()] == [(None, None, 3, 3 * most, 1)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_envelope_decode_matches_plain_rules(spark, scale):
     from brute import decode

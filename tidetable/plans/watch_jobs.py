@@ -190,7 +190,10 @@ def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watch_client_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted watch events, bytes and distinct viewers per client platform
     and app version, from the optional ``payload.client`` object that the
-    history table does not keep (NULL platform and app: no client sent)."""
+    history table does not keep (NULL platform and app: no client sent).
+
+    A group spans the whole topic, so its bytes can exceed 64 bits; they are
+    totalled as decimals."""
     apply_job_settings(spark)
     validated = validated_records(
         src.watch_messages(spark, tables_dir),
@@ -202,7 +205,7 @@ def watch_client_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("client_platform", "client_app")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum("bytes_read"), F.lit(0)).cast("long").alias("bytes"),
+            F.coalesce(F.sum(F.col("bytes_read").cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,0)").alias("bytes"),
             F.count_distinct("user_id").alias("users"),
         )
     )
