@@ -4,6 +4,7 @@ test tables against the plain-Python statement of the rules."""
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -57,6 +58,11 @@ CASES = [
     (body(user_id=[]), "missing_key", None),
     (body(user_id={}), "missing_key", None),
     (body(user_id=None), "missing_key", None),
+    (body(user_id=0.0), "missing_key", None),
+    (body(user_id=True), "bad_type", None),
+    (body(user_id=1.5), "bad_type", None),
+    (body(user_id={"a": None}), "bad_type", None),
+    (body(video_id=[0]), "bad_type", None),
     (body(user_id="0"), "accepted", {"user_id": "0"}),
     (body(user_id=" "), "accepted", {"user_id": " "}),
     (body(user_id=7), "bad_type", None),
@@ -71,6 +77,8 @@ CASES = [
     (body(payload=["v1"]), "bad_payload", None),
     (body(payload="v1"), "bad_payload", None),
     (body(payload=...), "missing_key", None),
+    (body(payload={}), "missing_key", None),
+    (b"{}", "unsupported_version", None),
     (body(session_id=..., bytes_read=...), "accepted", {"session_id": "", "bytes_read": 0}),
     (body(session_id=None, bytes_read=None), "accepted", {"session_id": None, "bytes_read": None}),
     (body(type=...), "accepted", {"event_type": ""}),
@@ -112,6 +120,19 @@ def test_literal_cases(spark):
             assert row["video_id"] is None and row["event_ts"] is None
 
 
+def test_java_compiles_the_decode(spark, capsys):
+    """Java only interprets methods beyond 8,000 bytes, which is many times
+    slower for code that runs for every record."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        validated_records(_frame(spark, [body()]), F.lit(CLOCK)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_same_record_twice_counts_once_and_equal_bodies_stay(spark):
     b = body()
     rows = [(None, b, "watch-events", 0, 1, CLOCK), (None, b, "watch-events", 0, 1, CLOCK),

@@ -43,7 +43,7 @@ _G = {
 # seconds, an optional fraction of up to six digits, and an explicit zone.
 # Spark's own cast reads exactly these correctly (ranges checked), so they
 # skip the general grammar below.
-COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+COMMON_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _common(text: Column) -> Column:
@@ -73,7 +73,10 @@ def iso_instant_steps(text: Column, name: str) -> tuple[list[list[Column]], list
     parts = F.when(
         F.col(common_name).isNull() & F.regexp_like(text, F.lit(ISO_PATTERN)), _groups(text)
     ).alias(parts_name)
-    instant = F.coalesce(F.col(common_name), _assemble(F.col(parts_name))).alias(name)
+    # Few texts get here. As a function over a list, their long rules stay out
+    # of the code that runs for every record, which Java then compiles.
+    rare = F.get(F.transform(F.when(F.col(parts_name).isNotNull(), F.array(parts_name)), _assemble), F.lit(0))
+    instant = F.coalesce(F.col(common_name), rare).alias(name)
     return [[common], [parts], [instant]], [parts_name, common_name]
 
 

@@ -41,8 +41,8 @@ WATCH_REASONS = [
 ACCEPTED = "accepted"
 # The only envelope version watch events may carry.
 WATCH_VERSION = "1.0"
-_ENVELOPE = ["version", "type", "timestamp", "payload"]
-_PAYLOAD = ["video_id", "user_id", "session_id", "bytes_read", "client"]
+_PAYLOAD = "video_id:variant,user_id:variant,session_id:variant,bytes_read:variant,client:variant"
+_ENVELOPE = f"version:variant,type:variant,timestamp:variant,payload:struct<{_PAYLOAD}>"
 
 
 def _clock_col(clock) -> Column:
@@ -94,45 +94,43 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
     c = F.col
     steps: list[list[Column]] = [
         [J.parse_body(c("value")).alias("_json")],
-        [J.fields(J.whole_object(c("_json"), c("value")), _ENVELOPE).alias("_env")],
+        [J.whole_fields(c("_json"), c("value"), _ENVELOPE).alias("_env")],
         [
+            # An absent payload and one that is no object both read as NULL.
+            (c("_env.payload").isNull() & F.try_variant_get(c("_json"), "$[0].payload", "variant").isNotNull()).alias("_payload_bad"),
             J.scalar_type(c("_env.version")).alias("_version_t"),
-            J.json_type(c("_env.payload")).alias("_payload_t"),
             J.scalar_type(c("_env.timestamp")).alias("_ts_t"),
             J.scalar_type(c("_env.type")).alias("_type_t"),
-            J.fields(c("_env.payload"), _PAYLOAD).alias("_p"),
-        ],
-        [
-            J.json_type(c("_p.video_id")).alias("_video_id_t"),
-            J.json_type(c("_p.user_id")).alias("_user_id_t"),
-            J.scalar_type(c("_p.session_id")).alias("_session_id_t"),
-            J.scalar_type(c("_p.bytes_read")).alias("_bytes_read_t"),
-            F.when(
-                c("_ts_t") == "STRING", F.try_variant_get(c("_env.timestamp"), "$", "string")
-            ).alias("_ts_text"),
+            J.scalar_type(c("_env.payload.video_id")).alias("_video_id_t"),
+            J.scalar_type(c("_env.payload.user_id")).alias("_user_id_t"),
+            J.scalar_type(c("_env.payload.session_id")).alias("_session_id_t"),
+            J.scalar_type(c("_env.payload.bytes_read")).alias("_bytes_read_t"),
+            F.try_variant_get(c("_env.version"), "$", "string").alias("_version"),
+            F.when(J.scalar_type(c("_env.timestamp")) == "STRING", F.try_variant_get(c("_env.timestamp"), "$", "string")).alias("_ts_text"),
+            F.try_variant_get(c("_env.payload.video_id"), "$", "string").alias("_video_id"),
+            F.try_variant_get(c("_env.payload.user_id"), "$", "string").alias("_user_id"),
         ],
     ]
     iso_steps, _ = iso_instant_steps(c("_ts_text"), "_parsed_ts")
     steps += iso_steps
     types_ok = (
         J.allows(c("_type_t"), "string")
-        & (c("_video_id_t") == "string")
-        & (c("_user_id_t") == "string")
+        & (c("_video_id_t") == "STRING")
+        & (c("_user_id_t") == "STRING")
         & J.allows(c("_session_id_t"), "string")
         & J.allows(c("_bytes_read_t"), "integer")
     )
-    version_ok = F.coalesce(
-        (c("_version_t") == "STRING")
-        & (F.try_variant_get(c("_env.version"), "$", "string") == WATCH_VERSION),
-        F.lit(False),
-    )
-    has_keys = J.is_truthy(c("_p.video_id"), c("_video_id_t")) & J.is_truthy(
-        c("_p.user_id"), c("_user_id_t")
-    )
+    version_ok = F.coalesce((c("_version_t") == "STRING") & (c("_version") == WATCH_VERSION), F.lit(False))
+
+    def given(name: str) -> Column:
+        v = c(f"_env.payload.{name}")
+        return F.when(c(f"_{name}_t") == "STRING", c(f"_{name}") != "").otherwise(J.is_truthy_non_string(v))
+
+    has_keys = given("video_id") & given("user_id")
     outcome = (
         F.when(c("_env").isNull(), F.lit("malformed"))
         .when(~version_ok, F.lit("unsupported_version"))
-        .when(~c("_payload_t").isin("absent", "object"), F.lit("bad_payload"))
+        .when(c("_payload_bad"), F.lit("bad_payload"))
         .when(~has_keys, F.lit("missing_key"))
         .when(c("_ts_t").isNotNull() & c("_parsed_ts").isNull(), F.lit("bad_timestamp"))
         .when(~types_ok, F.lit("bad_type"))
@@ -155,20 +153,20 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
     final = [
         c("outcome"),
         text_or(c("_env.type"), "_type_t", "").alias("event_type"),
-        F.when(ok, F.try_variant_get(c("_p.video_id"), "$", "string")).alias("video_id"),
-        F.when(ok, F.try_variant_get(c("_p.user_id"), "$", "string")).alias("user_id"),
-        text_or(c("_p.session_id"), "_session_id_t", "").alias("session_id"),
+        F.when(ok, c("_video_id")).alias("video_id"),
+        F.when(ok, c("_user_id")).alias("user_id"),
+        text_or(c("_env.payload.session_id"), "_session_id_t", "").alias("session_id"),
         F.when(
             ok,
             F.when(c("_bytes_read_t").isNull(), F.lit(0).cast("long")).otherwise(
-                F.try_variant_get(c("_p.bytes_read"), "$", "bigint")
+                F.try_variant_get(c("_env.payload.bytes_read"), "$", "bigint")
             ),
         ).alias("bytes_read"),
         c("event_ts"),
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, utc_day(c("event_ts"))).alias("event_day"),
         F.when(ok, c("_ts_t").isNull()).alias("from_clock"),
-        F.when(ok, F.try_variant_get(c("_p.client"), "$.platform", "string")).alias("client_platform"),
-        F.when(ok, F.try_variant_get(c("_p.client"), "$.app", "string")).alias("client_app"),
+        F.when(ok, F.try_variant_get(c("_env.payload.client"), "$.platform", "string")).alias("client_platform"),
+        F.when(ok, F.try_variant_get(c("_env.payload.client"), "$.app", "string")).alias("client_app"),
     ]
     return steps, final
