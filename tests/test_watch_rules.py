@@ -250,3 +250,12 @@ def test_late_arrivals_match_plain_rules(spark, scale):
         for day, x in lags.items()
     }
     assert {r[0]: tuple(r[1:]) for r in watch_jobs.watch_late_arrivals(spark, tables).collect()} == expected
+
+
+def test_variants_are_read_before_timestamps(spark):
+    """Each variant carries the keys of its whole body, so none is copied
+    into the later steps."""
+    records = spark.createDataFrame([(None, body(), "watch-events", 0, 1, CLOCK)], TOPIC_RECORD)
+    plan = classify_watch(records, CLOCK)._jdf.queryExecution().optimizedPlan().toString()
+    later, _ = plan.split(" AS _parsed_ts#")
+    assert "_env#" not in later and "_json#" not in later

@@ -111,8 +111,6 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
             F.try_variant_get(c("_env.payload.user_id"), "$", "string").alias("_user_id"),
         ],
     ]
-    iso_steps, _ = iso_instant_steps(c("_ts_text"), "_parsed_ts")
-    steps += iso_steps
     types_ok = (
         J.allows(c("_type_t"), "string")
         & (c("_video_id_t") == "STRING")
@@ -126,14 +124,35 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
         v = c(f"_env.payload.{name}")
         return F.when(c(f"_{name}_t") == "STRING", c(f"_{name}") != "").otherwise(J.is_truthy_non_string(v))
 
-    has_keys = given("video_id") & given("user_id")
+    def text_or(v: Column, t: str, absent_default):
+        return F.when(c(t).isNull(), F.lit(absent_default)).otherwise(F.try_variant_get(v, "$", "string"))
+
+    # All that is needed of the variants is read here. Each carries the keys
+    # of the whole body with it, which later projections would copy.
+    steps.append(
+        [
+            version_ok.alias("_version_ok"),
+            (given("video_id") & given("user_id")).alias("_has_keys"),
+            types_ok.alias("_types_ok"),
+            c("_env").isNull().alias("_malformed"),
+            text_or(c("_env.type"), "_type_t", "").alias("_type"),
+            text_or(c("_env.payload.session_id"), "_session_id_t", "").alias("_session_id"),
+            F.when(c("_bytes_read_t").isNull(), F.lit(0).cast("long"))
+            .otherwise(F.try_variant_get(c("_env.payload.bytes_read"), "$", "bigint"))
+            .alias("_bytes_read"),
+            F.try_variant_get(c("_env.payload.client"), "$.platform", "string").alias("_platform"),
+            F.try_variant_get(c("_env.payload.client"), "$.app", "string").alias("_app"),
+        ]
+    )
+    iso_steps, _ = iso_instant_steps(c("_ts_text"), "_parsed_ts")
+    steps += iso_steps
     outcome = (
-        F.when(c("_env").isNull(), F.lit("malformed"))
-        .when(~version_ok, F.lit("unsupported_version"))
+        F.when(c("_malformed"), F.lit("malformed"))
+        .when(~c("_version_ok"), F.lit("unsupported_version"))
         .when(c("_payload_bad"), F.lit("bad_payload"))
-        .when(~has_keys, F.lit("missing_key"))
+        .when(~c("_has_keys"), F.lit("missing_key"))
         .when(c("_ts_t").isNotNull() & c("_parsed_ts").isNull(), F.lit("bad_timestamp"))
-        .when(~types_ok, F.lit("bad_type"))
+        .when(~c("_types_ok"), F.lit("bad_type"))
         .otherwise(F.lit(ACCEPTED))
     )
     steps.append([outcome.alias("outcome")])
@@ -142,31 +161,18 @@ def _build_classification(now: Column) -> tuple[list[list[Column]], list[Column]
         [F.when(ok, F.when(c("_ts_t").isNull(), now).otherwise(c("_parsed_ts"))).alias("event_ts")]
     )
 
-    def text_or(v: Column, t: str, absent_default):
-        return F.when(
-            ok,
-            F.when(c(t).isNull(), F.lit(absent_default)).otherwise(
-                F.try_variant_get(v, "$", "string")
-            ),
-        )
-
     final = [
         c("outcome"),
-        text_or(c("_env.type"), "_type_t", "").alias("event_type"),
+        F.when(ok, c("_type")).alias("event_type"),
         F.when(ok, c("_video_id")).alias("video_id"),
         F.when(ok, c("_user_id")).alias("user_id"),
-        text_or(c("_env.payload.session_id"), "_session_id_t", "").alias("session_id"),
-        F.when(
-            ok,
-            F.when(c("_bytes_read_t").isNull(), F.lit(0).cast("long")).otherwise(
-                F.try_variant_get(c("_env.payload.bytes_read"), "$", "bigint")
-            ),
-        ).alias("bytes_read"),
+        F.when(ok, c("_session_id")).alias("session_id"),
+        F.when(ok, c("_bytes_read")).alias("bytes_read"),
         c("event_ts"),
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, utc_day(c("event_ts"))).alias("event_day"),
         F.when(ok, c("_ts_t").isNull()).alias("from_clock"),
-        F.when(ok, F.try_variant_get(c("_env.payload.client"), "$.platform", "string")).alias("client_platform"),
-        F.when(ok, F.try_variant_get(c("_env.payload.client"), "$.app", "string")).alias("client_app"),
+        F.when(ok, c("_platform")).alias("client_platform"),
+        F.when(ok, c("_app")).alias("client_app"),
     ]
     return steps, final
