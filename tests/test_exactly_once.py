@@ -56,6 +56,17 @@ def test_offsets_are_kept_as_ranges(spark):
     assert sorted(map(tuple, merged.collect())) == [(0, 0, 10), (0, 12, 13), (1, 2, 4), (2, 0, 1)]
 
 
+def test_offsets_move_between_tasks_once(spark, capsys):
+    known = spark.createDataFrame([(0, 0, 5)], RANGES)
+    batch = spark.createDataFrame([(0, 4), (0, 4), (0, 6), (0, 6)], "partition int, offset bigint")
+    rows = in_order(batch, known)
+    rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    taken, merged = split_taken(rows)
+    assert [tuple(r) for r in taken.collect()] == [(0, 4)]
+    assert sorted(map(tuple, merged.collect())) == [(0, 0, 5), (0, 6, 7)]
+
+
 def test_offsets_of_one_partition_are_spread_over_tasks(spark):
     known = spark.createDataFrame([(0, 150_000, 1_000_001)], RANGES)
     offsets = [*range(0, 4_000_000, 50_000), 199_999, 1_000_001]

@@ -41,8 +41,9 @@ def _within_blocks(ranges: DataFrame) -> DataFrame:
 def in_order(batch: DataFrame, ranges: DataFrame) -> DataFrame:
     """The offsets of ``batch`` among the ``ranges``, each with the run of
     touching ranges it belongs to, and whether a range holds it already."""
-    keys = batch.select("partition", F.col("offset").alias("start")).distinct()
-    keys = keys.select("partition", _block(F.col("start")).alias("block"), "start", (F.col("start") + 1).alias("end"), F.lit(False).alias("known"))
+    # Copies within the batch fall into one run, so none need be removed first.
+    start = F.col("offset")
+    keys = batch.select("partition", _block(start).alias("block"), start.alias("start"), (start + 1).alias("end"), F.lit(False).alias("known"))
     rows = _within_blocks(ranges).withColumn("known", F.lit(True)).unionByName(keys)
     order = Window.partitionBy("partition", "block").orderBy("start", F.desc("known"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +59,7 @@ def split_taken(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     already (partition, offset), and the ranges with the whole batch added,
     none of them over the border of a block. ``end`` is the first offset that
     a range does not hold."""
-    taken = rows.where(~F.col("known") & F.col("held")).select("partition", F.col("start").alias("offset"))
+    taken = rows.where(~F.col("known") & F.col("held")).select("partition", F.col("start").alias("offset")).distinct()
     merged = rows.groupBy("partition", "block", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return taken, merged.select("partition", "start", "end")
 
